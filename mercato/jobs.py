@@ -9,9 +9,15 @@ operators with the shop's standard parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercato.plans import kpis
+from mercato.functions import columns as cols
+from mercato.model import CATALOGUE
+from mercato.operators import events
+from mercato.operators.merge import first_arrivals
+from mercato.plans import kpis, profiles, selections
 from mercato.plans import snapshot as snap
+from mercato.session import checkpoint_root
 from mercato.sources.tables import read_table
 
 # Parameters of the standard reports.
@@ -102,3 +108,148 @@ def conversion_funnel_all_products(spark: SparkSession, root: str) -> DataFrame:
                                   snap.stored_cart_items(_t(spark, root, "cart_items"), lower=True),
                                   snap.stored_order_items(_t(spark, root, "order_items"), lower=True),
                                   how="left")
+
+
+# ------------------------------------------------------------- selections
+
+PAGE_LIMIT = 100
+PAGE_OFFSET = 0
+ACTIVITY_AS_OF = "2024-07-01 00:00:00"
+
+
+def active_users(spark: SparkSession, root: str) -> DataFrame:
+    return selections.active_users(_t(spark, root, "users"))
+
+
+def active_products(spark: SparkSession, root: str) -> DataFrame:
+    return selections.active_products(_t(spark, root, "products"))
+
+
+def active_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return selections.active_user_sessions(snap.stored_sessions(_t(spark, root, "sessions"), lower=True),
+                                           _t(spark, root, "users"))
+
+
+def cart_product_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return selections.cart_product_candidates(snap.current_carts(_t(spark, root, "cart_events")),
+                                              _t(spark, root, "products"), PAGE_LIMIT, PAGE_OFFSET)
+
+
+def order_product_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return selections.order_product_candidates(snap.current_orders(_t(spark, root, "order_events")),
+                                               _t(spark, root, "products"), PAGE_LIMIT, PAGE_OFFSET)
+
+
+def wishlist_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return selections.wishlist_candidates(_t(spark, root, "users"), _t(spark, root, "products"),
+                                          PAGE_LIMIT, PAGE_OFFSET)
+
+
+def checkout_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return selections.checkout_candidates(snap.current_carts(_t(spark, root, "cart_events"), lower=True),
+                                          _t(spark, root, "users"), _t(spark, root, "user_addresses"))
+
+
+def completed_orders(spark: SparkSession, root: str) -> DataFrame:
+    return selections.completed_orders(snap.current_orders(_t(spark, root, "order_events"), lower=True),
+                                       _t(spark, root, "users"))
+
+
+def first_ticket_versions(messages: DataFrame) -> DataFrame:
+    """Support tickets as first sent: per lower-cased ticket id of a JSON-object
+    message, its first arrival; no other validation."""
+    v = F.try_parse_json(F.col("value"))
+    t = (messages.where(F.col("topic") == "support_tickets")
+         .where(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+         .select(F.lower(F.try_variant_get(v, "$.ticket_id", "string")).alias("ticket_id"),
+                 F.try_variant_get(v, "$.status", "string").alias("status"),
+                 "received_at", "topic_partition", "topic_offset"))
+    return first_arrivals(t, "ticket_id")
+
+
+def open_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return selections.open_tickets(first_ticket_versions(_t(spark, root, "topic_messages")))
+
+
+def existing_skus(spark: SparkSession, root: str) -> DataFrame:
+    return selections.existing_skus(_t(spark, root, "products"))
+
+
+# --------------------------------------------------------------- profiles
+
+def user_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.user_stats(_t(spark, root, "users"))
+
+
+def age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.age_distribution(_t(spark, root, "user_demographics"))
+
+
+def address_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.address_distribution(_t(spark, root, "user_addresses"))
+
+
+def category_tree(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.category_tree(_t(spark, root, "product_categories"))
+
+
+def product_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.product_distribution(_t(spark, root, "product_categories"), _t(spark, root, "products"))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.table_row_counts({t: _t(spark, root, t) for t in CATALOGUE})
+
+
+# --------------------------------------------------------- column rules
+
+def email_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return cols.hash_column(_t(spark, root, "users"), "email", "email_sha256").select("user_id", "email_sha256")
+
+
+def user_preferences(spark: SparkSession, root: str) -> DataFrame:
+    return cols.user_preferences(_t(spark, root, "users"))
+
+
+def preferences_to_json(spark: SparkSession, root: str) -> DataFrame:
+    return cols.preferences_to_json(cols.user_preferences(_t(spark, root, "users")))
+
+
+def derive_sku(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return cols.derive_sku(_t(spark, root, "products"), _t(spark, root, "product_categories"))
+
+
+def category_bands(spark: SparkSession, root: str) -> DataFrame:
+    return cols.category_bands(_t(spark, root, "products"), _t(spark, root, "product_categories"))
+
+
+def order_charges(spark: SparkSession, root: str) -> DataFrame:
+    return cols.order_charges(snap.current_orders(_t(spark, root, "order_events")))
+
+
+def line_discount_caps(spark: SparkSession, root: str) -> DataFrame:
+    return cols.line_discount_caps(snap.stored_order_items(_t(spark, root, "order_items")))
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    return cols.user_activity(_t(spark, root, "users"), ACTIVITY_AS_OF)
+
+
+def session_peak_flags(spark: SparkSession, root: str) -> DataFrame:
+    return cols.session_peak_flags(snap.stored_sessions(_t(spark, root, "sessions")))
+
+
+def view_durations(spark: SparkSession, root: str) -> DataFrame:
+    v = snap.stored_views(_t(spark, root, "product_views"))
+    return v.select("view_id", cols.view_duration(v["view_duration"]).alias("view_duration"))
+
+
+# ---------------------------------------------------------------- events
+
+def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
+    return events.decode_topic_messages(_t(spark, root, "topic_messages"))
+
+
+def encode_events(spark: SparkSession, root: str) -> DataFrame:
+    return events.encode_events(snap.current_orders(_t(spark, root, "order_events")), "order_id")
