@@ -19,6 +19,8 @@ from mercato.plans import kpis, profiles, selections
 from mercato.plans import snapshot as snap
 from mercato.session import checkpoint_root
 from mercato.sources.tables import read_table
+from mercato.session import work_folder
+from mercato.streaming import ingest as stream_ingest
 
 # Parameters of the standard reports.
 GROWTH_CUTOFF = "2024-04-01 00:00:00"
@@ -253,3 +255,70 @@ def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
     return events.encode_events(snap.current_orders(_t(spark, root, "order_events")), "order_id")
+
+
+# ---------------------------------------------------------------- ingest
+
+def _ingest(spark: SparkSession, root: str, table: str, strict: bool = False) -> DataFrame:
+    """Stream the captures in ``root`` into a fresh stored catalogue; return one table."""
+    ctx = stream_ingest.IngestContext(spark, root, work_folder(spark, "ingest"))
+    stream_ingest.ingest(ctx, root, [table], strict=[table] if strict else [])
+    return stream_ingest.stored_table(ctx, table)
+
+
+def ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "sessions")
+
+
+def ingest_product_views(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "product_views")
+
+
+def ingest_carts(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "carts")
+
+
+def ingest_carts_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "carts", strict=True)
+
+
+def ingest_cart_items(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "cart_items")
+
+
+def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "orders")
+
+
+def ingest_orders_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "orders", strict=True)
+
+
+def ingest_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "order_items")
+
+
+def ingest_support_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "support_tickets")
+
+
+def ingest_ticket_messages(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "ticket_messages")
+
+
+def ingest_wishlists(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "wishlists")
+
+
+def _backfill(spark: SparkSession, root: str) -> stream_ingest.IngestContext:
+    ctx = stream_ingest.IngestContext(spark, root, work_folder(spark, "backfill"))
+    stream_ingest.ingest(ctx, root, stream_ingest.INGEST_ORDER)
+    return ctx
+
+
+def backfill_all_topics(spark: SparkSession, root: str) -> DataFrame:
+    return stream_ingest.backfill_report(_backfill(spark, root))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    return stream_ingest.quarantine_report(_backfill(spark, root))
