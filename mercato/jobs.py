@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as cols
-from mercato.model import CATALOGUE
+from mercato.model import CATALOGUE, SESSIONS
 from mercato.operators import events
-from mercato.operators.merge import first_arrivals
-from mercato.plans import kpis, profiles, selections
+from mercato.operators.merge import first_arrivals, insert_if_absent
+from mercato.plans import audits, kpis, profiles, reports, selections
 from mercato.plans import snapshot as snap
 from mercato.session import checkpoint_root
+from mercato.sources import sinks
 from mercato.sources.tables import read_table
 from mercato.session import work_folder
 from mercato.streaming import ingest as stream_ingest
@@ -322,3 +323,107 @@ def backfill_all_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return stream_ingest.quarantine_report(_backfill(spark, root))
+
+
+# ------------------------------------------------------------ change logs
+
+SESSION_MERGE_CUTOFF = "2024-04-01 00:00:00"
+
+
+def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    return snap.current_orders(_t(spark, root, "order_events"))
+
+
+def current_carts(spark: SparkSession, root: str) -> DataFrame:
+    return snap.current_carts(_t(spark, root, "cart_events"))
+
+
+def insert_new_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sessions up to the cutoff, merged with the messages received after it."""
+    capture = _t(spark, root, "sessions")
+    cut = F.lit(SESSION_MERGE_CUTOFF).cast("timestamp_ntz")
+    current = first_arrivals(capture.where(F.col("received_at") < cut), "session_id")
+    incoming = capture.where(F.col("received_at") >= cut)
+    return insert_if_absent(current, incoming, "session_id").select(*SESSIONS.column_names)
+
+
+# ----------------------------------------------------------------- audits
+
+def audit_types(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_types(_t(spark, root, "sessions"))
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_not_null(snap.current_orders(_t(spark, root, "order_events")))
+
+
+def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    users = _t(spark, root, "users")
+    return audits.audit_unique_keys([
+        ("users", "email", users, ["email"]),
+        ("users", "lower(trim(email))", users, [F.lower(F.trim(F.col("email")))]),
+        ("products", "sku", _t(spark, root, "products"), ["sku"]),
+        ("sessions", "user_id,timestamp_start", snap.stored_sessions(_t(spark, root, "sessions"), True),
+         ["user_id", "timestamp_start"]),
+        ("product_views", "session_id,view_timestamp", snap.stored_views(_t(spark, root, "product_views"), True),
+         ["session_id", "view_timestamp"]),
+        ("cart_items", "cart_id,added_timestamp", snap.stored_cart_items(_t(spark, root, "cart_items"), True),
+         ["cart_id", "added_timestamp"]),
+        ("order_events", "user_id,created_at", snap.current_orders(_t(spark, root, "order_events"), True),
+         ["user_id", "created_at"]),
+    ])
+
+
+def _lowered_catalogue(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Stored tables with ids lower-cased: static tables as they are, captures reduced."""
+    from mercato.functions.ids import lower_ids
+    from mercato.model import TABLES
+    static = {t: lower_ids(_t(spark, root, t), TABLES[t].id_columns)
+              for t in ("product_categories", "products", "users", "user_demographics", "user_addresses")}
+    return {
+        **static,
+        "sessions": snap.stored_sessions(_t(spark, root, "sessions"), True),
+        "product_views": snap.stored_views(_t(spark, root, "product_views"), True),
+        "cart_events": snap.current_carts(_t(spark, root, "cart_events"), True),
+        "cart_items": snap.stored_cart_items(_t(spark, root, "cart_items"), True),
+        "order_events": snap.current_orders(_t(spark, root, "order_events"), True),
+        "order_items": snap.stored_order_items(_t(spark, root, "order_items"), True),
+    }
+
+
+def audit_references(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_references(audits.references_from(_lowered_catalogue(spark, root)))
+
+
+# ---------------------------------------------------------------- reports
+
+def _report(spark: SparkSession, root: str, cadence: str) -> DataFrame:
+    tables = {t: _t(spark, root, t) for t in reports.CADENCE_INPUTS[cadence]}
+    return reports.run_reports(spark, tables, cadence, work_folder(spark, "reports"), cutoff=GROWTH_CUTOFF)
+
+
+def daily_kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "daily")
+
+
+def weekly_kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "weekly")
+
+
+def monthly_kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, "monthly")
+
+
+# -------------------------------------------------------------- catalogue
+
+def copy_tables(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.copy_tables(spark, root, work_folder(spark, "copy"), "%", CATALOGUE)
+
+
+def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.describe_tables(spark, root, CATALOGUE)
+
+
+def export_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    orders = snap.current_orders(_t(spark, root, "order_events"))
+    return sinks.write_partitioned(orders, f"{work_folder(spark, 'export')}/orders", "created_at")

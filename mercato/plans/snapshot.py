@@ -94,3 +94,22 @@ ORDER_IDS = ("order_id", "user_id", "cart_id", "billing_address_id", "shipping_a
 ORDER_MUTABLE = ("status", "total_amount", "tax_amount", "updated_at")
 CART_IDS = ("cart_id", "user_id", "session_id")
 CART_MUTABLE = ("status", "updated_at")
+
+
+_ORDER_COLUMNS = ("order_id, user_id, cart_id, status, total_amount, tax_amount, shipping_amount, discount_amount, "
+                  "payment_method, delivery_method, billing_address_id, shipping_address_id, created_at, updated_at")
+_SESSION_COLUMNS = ("session_id, user_id, timestamp_start, timestamp_end, device_type, os_info, browser_info, "
+                    "ip_address, referral_source, utm_source, utm_medium, utm_campaign, created_at")
+
+CURRENT_ORDERS_SQL = f"SELECT {_ORDER_COLUMNS} FROM ({current_sql('order_events', 'order_id', ORDER_MUTABLE)})"
+
+CURRENT_CARTS_SQL = ("SELECT cart_id, user_id, session_id, status, created_at, updated_at "
+                     f"FROM ({current_sql('cart_events', 'cart_id', CART_MUTABLE)})")
+
+# Merging any later batch into the earlier stored sessions equals the first
+# arrival per key over the whole capture.
+INSERT_NEW_SESSIONS_SQL = f"SELECT {_SESSION_COLUMNS} FROM ({stored_sql('sessions', 'session_id')})"
+
+EXPORT_ORDERS_BY_MONTH_SQL = (
+    "SELECT CAST(year(created_at) AS INTEGER) AS year, CAST(month(created_at) AS INTEGER) AS month, "
+    f"count(*) AS orders FROM ({current_sql('order_events', 'order_id', ORDER_MUTABLE)}) GROUP BY ALL")
