@@ -73,35 +73,46 @@ def sku_digits(key: Column, salt: Column | int = 0) -> Column:
     return F.upper(F.substring(F.sha2(salted, 256), 1, 8))
 
 
-def derive_sku(products: DataFrame, categories: DataFrame, checkpoint=None, max_rounds: int = 64) -> DataFrame:
+def derive_sku(products: DataFrame, categories: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """A stock code per product: category initials, ``-``, eight hex digits.
 
-    NULL when the category is null or unknown. Codes are made unique: where
-    two products draw the same code, all but the smallest product id draw again
-    with the next salt, until no code repeats.
+    NULL when the category is null or unknown. Codes are made unique, also
+    against the ``taken`` codes (a frame with a ``sku`` column).
     """
     cats = categories.select(F.col("category_id"), sku_prefix(F.col("name")).alias("_prefix"))
-    base = (products.select("product_id", "category_id")
-            .join(cats, "category_id", "left")
-            .select("product_id", "_prefix", F.lit(0).alias("_salt")))
-    coded = base.withColumn("sku", F.when(F.col("_prefix").isNotNull(),
-                                          F.concat(F.col("_prefix"), F.lit("-"), sku_digits(F.col("product_id")))))
+    coded = (products.select("product_id", "category_id")
+             .join(cats, "category_id", "left")
+             .select("product_id", "_prefix", F.lit(0).alias("_salt"))
+             .withColumn("sku", F.when(F.col("_prefix").isNotNull(),
+                                       F.concat(F.col("_prefix"), F.lit("-"), sku_digits(F.col("product_id"))))))
+    return unique_skus(coded, taken).select("product_id", "sku")
+
+
+def unique_skus(coded: DataFrame, taken: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+    """Redraw derived codes until none repeats another or a ``taken`` code.
+
+    ``coded`` holds ``product_id, _prefix, _salt, sku``. A taken code always
+    keeps its value; among derived codes the smallest product id keeps it.
+    """
     for _ in range(max_rounds):
-        rank = F.row_number().over(Window.partitionBy("sku").orderBy("product_id"))
-        clash = coded.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        # Each round reads the last one; its checkpoint cuts the lineage.
+        pool = coded.where(F.col("sku").isNotNull()).select("sku", "product_id", F.lit(1).alias("_derived"))
+        if taken is not None:
+            pool = pool.unionByName(taken.where(F.col("sku").isNotNull()).select(
+                "sku", F.lit(None).cast("string").alias("product_id"), F.lit(0).alias("_derived")))
+        clash = (pool.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"), F.sum("_derived").alias("_d"))
+                 .where("_n > 1 AND _d > 0").select("sku"))
         if clash.isEmpty():
-            return coded.select("product_id", "sku")
-        losers = (coded.join(clash.select("sku"), "sku", "left_semi")
-                  .withColumn("_r", rank).where("_r > 1").select("product_id", F.lit(True).alias("_redraw")))
-        redrawn = (coded.join(losers, "product_id", "left")
-                   .withColumn("_salt", F.when(F.col("_redraw"), F.col("_salt") + 1).otherwise(F.col("_salt")))
-                   .withColumn("sku", F.when(F.col("_redraw"),
-                                             F.concat(F.col("_prefix"), F.lit("-"),
-                                                      sku_digits(F.col("product_id"), F.col("_salt"))))
-                               .otherwise(F.col("sku")))
-                   .drop("_redraw"))
-        # Each round reads the previous one; cut the lineage so rounds stay cheap.
-        coded = checkpoint(redrawn) if checkpoint else redrawn.checkpoint()
+            return coded
+        rank = F.row_number().over(Window.partitionBy("sku").orderBy("_derived", "product_id"))
+        losers = (pool.join(clash, "sku", "left_semi").withColumn("_r", rank)
+                  .where((F.col("_r") > 1) & (F.col("_derived") == 1)).select("product_id", F.lit(True).alias("_redraw")))
+        salt = F.when(F.col("_redraw"), F.col("_salt") + 1).otherwise(F.col("_salt"))
+        coded = (coded.join(losers, "product_id", "left").withColumn("_salt", salt)
+                 .withColumn("sku", F.when(F.col("_redraw"), F.concat(F.col("_prefix"), F.lit("-"),
+                                                                      sku_digits(F.col("product_id"), F.col("_salt"))))
+                             .otherwise(F.col("sku")))
+                 .drop("_redraw").checkpoint())
     raise RuntimeError("stock codes still collide; widen the digit count")
 
 

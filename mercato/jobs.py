@@ -15,7 +15,7 @@ from mercato.functions import columns as cols
 from mercato.model import CATALOGUE, SESSIONS
 from mercato.operators import events
 from mercato.operators.merge import first_arrivals, insert_if_absent
-from mercato.plans import audits, kpis, profiles, reports, selections
+from mercato.plans import audits, kpis, loads, profiles, reports, selections
 from mercato.plans import snapshot as snap
 from mercato.session import checkpoint_root
 from mercato.sources import sinks
@@ -427,3 +427,34 @@ def describe_tables(spark: SparkSession, root: str) -> DataFrame:
 def export_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
     orders = snap.current_orders(_t(spark, root, "order_events"))
     return sinks.write_partitioned(orders, f"{work_folder(spark, 'export')}/orders", "created_at")
+
+
+# ------------------------------------------------------------------ loads
+
+def load_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Load the category rows twice into an empty target; the second load changes nothing."""
+    target = work_folder(spark, "load")
+    frame = _t(spark, root, "product_categories")
+    loads.load_categories(spark, frame, target)
+    loads.load_categories(spark, frame, target)
+    return read_table(spark, target, "product_categories")
+
+
+def load_users(spark: SparkSession, root: str) -> DataFrame:
+    target = work_folder(spark, "load")
+    loads.load_users(spark, _t(spark, root, "users"), target)
+    return read_table(spark, target, "users")
+
+
+def load_products(spark: SparkSession, root: str) -> DataFrame:
+    target = work_folder(spark, "load")
+    loads.load_products(spark, _t(spark, root, "products"), _t(spark, root, "product_categories"), target)
+    return read_table(spark, target, "products")
+
+
+def load_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    target = work_folder(spark, "load")
+    users = _t(spark, root, "users")
+    results = {spec.name: loads.load_profiles(spark, _t(spark, root, spec.name), spec, users, target)
+               for spec in loads.PROFILE_SPECS}
+    return loads.load_counts(results)
