@@ -12,10 +12,13 @@ unique key ``u`` treats a row so:
 A row's fate depends only on earlier rows sharing its ``k`` or its ``u``. So
 the batch is settled in rounds: a row is *ready* once no undecided row with
 the same ``k`` precedes it and, unless its ``u`` is null or already held, no
-undecided row with the same ``u`` precedes it. Ready rows never conflict with
+undecided row with valid references and the same ``u`` precedes it. Rows
+before a key's first row with valid references are rejected at once, since
+none of them can be stored. Ready rows never conflict with
 each other, so a round decides them all at once with a few joins. Rows whose
 key is held are decided immediately. Most batches settle in one or two
-rounds; each round cuts the lineage with a checkpoint. There is no cap on
+rounds; each round checkpoints what it decided and what is left, so the
+plans stay shallow. There is no cap on
 rounds: the loop ends when every row is decided, and the earliest undecided
 row is always ready, so it always ends.
 """
@@ -41,42 +44,67 @@ def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame,
     Returns ``_row, _outcome, _reason``.
     """
     kept = IGNORED if not updatable else UPDATE
-    held_k = held_keys.select("_k").distinct()
-    held_u = held_unique.select("_u").where(F.col("_u").isNotNull()).distinct()
-    pending = checkpoint(rows.select("_row", "_k", "_u", "_seq", "_refs_ok"))
+    base_k = held_keys.select("_k").distinct()
+    base_u = held_unique.select("_u").where(F.col("_u").isNotNull()).distinct()
+    inserted_k: list[DataFrame] = []
+    inserted_u: list[DataFrame] = []
+    pending = rows.select("_row", "_k", "_u", "_seq", "_refs_ok")
     decided = []
     while True:
+        held_k = _union([base_k, *inserted_k])
+        held_u = _union([base_u, *inserted_u])
         # Rows whose key is already held are settled regardless of order.
         flagged = pending.join(held_k.withColumn("_kh", F.lit(True)), "_k", "left")
-        settled = flagged.where(F.col("_kh")).select(
-            "_row", F.lit(kept).alias("_outcome"), F.lit(None).cast("string").alias("_reason"))
+        decided.append(flagged.where(F.col("_kh")).select(
+            "_row", F.lit(kept).alias("_outcome"), F.lit(None).cast("string").alias("_reason")))
         open_rows = flagged.where(F.col("_kh").isNull()).drop("_kh")
-        first_k = open_rows.groupBy("_k").agg(F.min("_seq").alias("_fk"))
-        first_u = open_rows.where(F.col("_u").isNotNull()).groupBy("_u").agg(F.min("_seq").alias("_fu"))
+        # A key's rows before its first row with valid references are rejected
+        # now (none of them can be stored, so none holds the key or a value);
+        # that first valid row is the key's candidate for insertion.
+        first_k = (open_rows.groupBy("_k")
+                   .agg(F.min(F.when(F.col("_refs_ok"), F.col("_seq"))).alias("_fk")))
+        first_u = (open_rows.where(F.col("_u").isNotNull() & F.col("_refs_ok"))
+                   .groupBy("_u").agg(F.min("_seq").alias("_fu")))
         marked = (open_rows.join(first_k, "_k", "inner")
                   .join(first_u, "_u", "left")
                   .join(held_u.withColumn("_uh", F.lit(True)), "_u", "left"))
-        ready_cond = (F.col("_seq") == F.col("_fk")) & (
-            F.col("_u").isNull() | F.col("_uh").isNotNull() | (F.col("_seq") == F.col("_fu"))
-            | ~F.col("_refs_ok"))
-        ready = marked.where(ready_cond).select(
+        early_bad = ~F.col("_refs_ok") & (F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk")))
+        candidate = F.col("_seq") == F.col("_fk")
+        ready_cond = early_bad | (candidate & (
+            F.col("_u").isNull() | F.col("_uh").isNotNull() | (F.col("_seq") == F.col("_fu"))))
+        ready = checkpoint(marked.where(ready_cond).select(
             "_row", "_k", "_u",
             F.when(~F.col("_refs_ok"), F.lit(REJECTED))
              .when(F.col("_uh").isNotNull(), F.lit(REJECTED))
              .otherwise(F.lit(INSERT)).alias("_outcome"),
             F.when(~F.col("_refs_ok"), F.lit("ref"))
-             .when(F.col("_uh").isNotNull(), F.lit(f"unique:{unique_label}")).alias("_reason"))
-        ready = checkpoint(ready)
-        decided.append(settled.select("_row", "_outcome", "_reason"))
+             .when(F.col("_uh").isNotNull(), F.lit(f"unique:{unique_label}")).alias("_reason")))
         decided.append(ready.select("_row", "_outcome", "_reason"))
         inserted = ready.where(F.col("_outcome") == INSERT)
-        held_k = checkpoint(held_k.unionByName(inserted.select("_k")))
-        held_u = checkpoint(held_u.unionByName(inserted.where(F.col("_u").isNotNull()).select("_u")))
-        pending = checkpoint(open_rows.join(ready.select("_row"), "_row", "left_anti")
+        new_k = inserted.select("_k", F.lit(True).alias("_kn"))
+        new_u = inserted.where(F.col("_u").isNotNull()).select("_u", F.lit(True).alias("_un"))
+        inserted_k.append(inserted.select("_k"))
+        inserted_u.append(inserted.where(F.col("_u").isNotNull()).select("_u"))
+        # Undecided rows whose key an insert of this round now holds are settled
+        # (that insert is their key's earliest row); a key's earliest row whose
+        # unique value an insert of this round took (the earliest row of that
+        # value) is rejected. Only the rest waits for the next round.
+        rest = (marked.join(ready.select("_row"), "_row", "left_anti")
+                .join(new_k, "_k", "left").join(new_u, "_u", "left"))
+        decided.append(rest.where(F.col("_kn")).select(
+            "_row", F.lit(kept).alias("_outcome"), F.lit(None).cast("string").alias("_reason")))
+        blocked = F.col("_kn").isNull() & candidate & F.col("_un").isNotNull()
+        decided.append(rest.where(blocked).select(
+            "_row", F.lit(REJECTED).alias("_outcome"), F.lit(f"unique:{unique_label}").alias("_reason")))
+        pending = checkpoint(rest.where(F.col("_kn").isNull() & ~blocked)
                              .select("_row", "_k", "_u", "_seq", "_refs_ok"))
         if pending.isEmpty():
             break
-    out = decided[0]
-    for d in decided[1:]:
-        out = out.unionByName(d)
+    return _union(decided)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     return out
