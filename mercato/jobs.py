@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as cols
-from mercato.model import CATALOGUE, SESSIONS
+from mercato.model import CATALOGUE, ORDERS, SESSIONS
 from mercato.operators import events
 from mercato.operators.merge import first_arrivals, insert_if_absent
 from mercato.plans import audits, kpis, loads, profiles, reports, selections
@@ -35,43 +35,51 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # ------------------------------------------------------------------- KPIs
 
+# Columns each report reads from the reduced captures; projecting them before
+# the keyed reduction keeps every scan to those columns.
+REVENUE = ("quantity", "unit_price")
+
+
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.total_revenue(snap.stored_order_items(_t(spark, root, "order_items")))
+    return kpis.total_revenue(snap.stored_order_items(_t(spark, root, "order_items"), columns=REVENUE))
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
     return kpis.average_order_value(
-        snap.current_orders(_t(spark, root, "order_events"), lower=True),
-        snap.stored_order_items(_t(spark, root, "order_items"), lower=True))
+        snap.current_orders(_t(spark, root, "order_events"), lower=True, columns=()),
+        snap.stored_order_items(_t(spark, root, "order_items"), lower=True, columns=("order_id", *REVENUE)))
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.revenue_growth(snap.stored_order_items(_t(spark, root, "order_items")), GROWTH_CUTOFF)
+    return kpis.revenue_growth(snap.stored_order_items(_t(spark, root, "order_items"),
+                                                       columns=(*REVENUE, "created_at")), GROWTH_CUTOFF)
 
 
 def refund_rate(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.refund_rate(snap.current_orders(_t(spark, root, "order_events")))
+    return kpis.refund_rate(snap.current_orders(_t(spark, root, "order_events"), columns=("status",)))
 
 
 def abandoned_cart_rate(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.abandoned_cart_rate(snap.stored_cart_items(_t(spark, root, "cart_items"), lower=True),
-                                    snap.current_carts(_t(spark, root, "cart_events"), lower=True))
+    return kpis.abandoned_cart_rate(snap.stored_cart_items(_t(spark, root, "cart_items"), True, ("cart_id",)),
+                                    snap.current_carts(_t(spark, root, "cart_events"), True, ("status",)))
 
 
 def abandoned_cart_rate_by_cart(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.abandoned_cart_rate(snap.stored_cart_items(_t(spark, root, "cart_items"), lower=True),
-                                    snap.current_carts(_t(spark, root, "cart_events"), lower=True),
+    return kpis.abandoned_cart_rate(snap.stored_cart_items(_t(spark, root, "cart_items"), True, ("cart_id",)),
+                                    snap.current_carts(_t(spark, root, "cart_events"), True, ("status",)),
                                     grain="cart")
 
 
 def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.top_selling_products(snap.stored_order_items(_t(spark, root, "order_items"), lower=True),
-                                     _t(spark, root, "products"))
+    return kpis.top_selling_products(
+        snap.stored_order_items(_t(spark, root, "order_items"), True, ("product_id", "quantity")),
+        _t(spark, root, "products"))
 
 
 def top_n_selling_products(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.top_selling_products(snap.stored_order_items(_t(spark, root, "order_items"), lower=True),
-                                     _t(spark, root, "products"), n=TOP_N)
+    return kpis.top_selling_products(
+        snap.stored_order_items(_t(spark, root, "order_items"), True, ("product_id", "quantity")),
+        _t(spark, root, "products"), n=TOP_N)
 
 
 def low_stock_products(spark: SparkSession, root: str) -> DataFrame:
@@ -79,38 +87,42 @@ def low_stock_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_conversion_rate(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.product_conversion_rate(snap.stored_views(_t(spark, root, "product_views"), lower=True),
-                                        snap.stored_order_items(_t(spark, root, "order_items"), lower=True))
+    return kpis.product_conversion_rate(snap.stored_views(_t(spark, root, "product_views"), True, ("product_id",)),
+                                        snap.stored_order_items(_t(spark, root, "order_items"), True, ("product_id",)))
 
 
 def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.sales_by_category(snap.stored_order_items(_t(spark, root, "order_items"), lower=True),
-                                  _t(spark, root, "products"))
+    return kpis.sales_by_category(
+        snap.stored_order_items(_t(spark, root, "order_items"), True, ("product_id", *REVENUE)),
+        _t(spark, root, "products"))
 
 
 def payment_method_usage(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.payment_method_usage(snap.current_orders(_t(spark, root, "order_events")))
+    return kpis.payment_method_usage(snap.current_orders(_t(spark, root, "order_events"), columns=("payment_method",)))
 
 
 def churn_rate(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.churn_rate(snap.current_orders(_t(spark, root, "order_events")))
+    return kpis.churn_rate(snap.current_orders(_t(spark, root, "order_events"), columns=("user_id",)))
 
 
 def churn_rate_by_customers(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.churn_rate(snap.current_orders(_t(spark, root, "order_events")), denominator="customers")
+    return kpis.churn_rate(snap.current_orders(_t(spark, root, "order_events"), columns=("user_id",)),
+                           denominator="customers")
+
+
+def _funnel_stages(spark: SparkSession, root: str):
+    pid = ("product_id",)
+    return (snap.stored_views(_t(spark, root, "product_views"), True, pid),
+            snap.stored_cart_items(_t(spark, root, "cart_items"), True, pid),
+            snap.stored_order_items(_t(spark, root, "order_items"), True, pid))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.conversion_funnel(snap.stored_views(_t(spark, root, "product_views"), lower=True),
-                                  snap.stored_cart_items(_t(spark, root, "cart_items"), lower=True),
-                                  snap.stored_order_items(_t(spark, root, "order_items"), lower=True))
+    return kpis.conversion_funnel(*_funnel_stages(spark, root))
 
 
 def conversion_funnel_all_products(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.conversion_funnel(snap.stored_views(_t(spark, root, "product_views"), lower=True),
-                                  snap.stored_cart_items(_t(spark, root, "cart_items"), lower=True),
-                                  snap.stored_order_items(_t(spark, root, "order_items"), lower=True),
-                                  how="left")
+    return kpis.conversion_funnel(*_funnel_stages(spark, root), how="left")
 
 
 # ------------------------------------------------------------- selections
@@ -129,17 +141,19 @@ def active_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_user_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return selections.active_user_sessions(snap.stored_sessions(_t(spark, root, "sessions"), lower=True),
+    return selections.active_user_sessions(snap.stored_sessions(_t(spark, root, "sessions"), True, ("user_id",)),
                                            _t(spark, root, "users"))
 
 
 def cart_product_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return selections.cart_product_candidates(snap.current_carts(_t(spark, root, "cart_events")),
+    return selections.cart_product_candidates(snap.current_carts(_t(spark, root, "cart_events"),
+                                                                 columns=("user_id", "session_id", "status")),
                                               _t(spark, root, "products"), PAGE_LIMIT, PAGE_OFFSET)
 
 
 def order_product_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return selections.order_product_candidates(snap.current_orders(_t(spark, root, "order_events")),
+    return selections.order_product_candidates(snap.current_orders(_t(spark, root, "order_events"),
+                                                                   columns=("status",)),
                                                _t(spark, root, "products"), PAGE_LIMIT, PAGE_OFFSET)
 
 
@@ -149,12 +163,14 @@ def wishlist_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkout_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return selections.checkout_candidates(snap.current_carts(_t(spark, root, "cart_events"), lower=True),
+    return selections.checkout_candidates(snap.current_carts(_t(spark, root, "cart_events"), True,
+                                                             ("user_id", "status")),
                                           _t(spark, root, "users"), _t(spark, root, "user_addresses"))
 
 
 def completed_orders(spark: SparkSession, root: str) -> DataFrame:
-    return selections.completed_orders(snap.current_orders(_t(spark, root, "order_events"), lower=True),
+    return selections.completed_orders(snap.current_orders(_t(spark, root, "order_events"), True,
+                                                           ("user_id", "status")),
                                        _t(spark, root, "users"))
 
 
@@ -228,11 +244,13 @@ def category_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_charges(spark: SparkSession, root: str) -> DataFrame:
-    return cols.order_charges(snap.current_orders(_t(spark, root, "order_events")))
+    return cols.order_charges(snap.current_orders(_t(spark, root, "order_events"),
+                                                  columns=("total_amount", "tax_amount", "discount_amount")))
 
 
 def line_discount_caps(spark: SparkSession, root: str) -> DataFrame:
-    return cols.line_discount_caps(snap.stored_order_items(_t(spark, root, "order_items")))
+    return cols.line_discount_caps(snap.stored_order_items(_t(spark, root, "order_items"),
+                                                           columns=(*REVENUE, "discount_amount")))
 
 
 def user_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -240,11 +258,12 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_peak_flags(spark: SparkSession, root: str) -> DataFrame:
-    return cols.session_peak_flags(snap.stored_sessions(_t(spark, root, "sessions")))
+    return cols.session_peak_flags(snap.stored_sessions(_t(spark, root, "sessions"),
+                                                        columns=("timestamp_start", "timestamp_end")))
 
 
 def view_durations(spark: SparkSession, root: str) -> DataFrame:
-    v = snap.stored_views(_t(spark, root, "product_views"))
+    v = snap.stored_views(_t(spark, root, "product_views"), columns=("view_duration",))
     return v.select("view_id", cols.view_duration(v["view_duration"]).alias("view_duration"))
 
 
@@ -354,7 +373,7 @@ def audit_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return audits.audit_not_null(snap.current_orders(_t(spark, root, "order_events")))
+    return audits.audit_not_null(snap.current_orders(_t(spark, root, "order_events"), columns=ORDERS.strict))
 
 
 def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -363,13 +382,17 @@ def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
         ("users", "email", users, ["email"]),
         ("users", "lower(trim(email))", users, [F.lower(F.trim(F.col("email")))]),
         ("products", "sku", _t(spark, root, "products"), ["sku"]),
-        ("sessions", "user_id,timestamp_start", snap.stored_sessions(_t(spark, root, "sessions"), True),
+        ("sessions", "user_id,timestamp_start",
+         snap.stored_sessions(_t(spark, root, "sessions"), True, ("user_id", "timestamp_start")),
          ["user_id", "timestamp_start"]),
-        ("product_views", "session_id,view_timestamp", snap.stored_views(_t(spark, root, "product_views"), True),
+        ("product_views", "session_id,view_timestamp",
+         snap.stored_views(_t(spark, root, "product_views"), True, ("session_id", "view_timestamp")),
          ["session_id", "view_timestamp"]),
-        ("cart_items", "cart_id,added_timestamp", snap.stored_cart_items(_t(spark, root, "cart_items"), True),
+        ("cart_items", "cart_id,added_timestamp",
+         snap.stored_cart_items(_t(spark, root, "cart_items"), True, ("cart_id", "added_timestamp")),
          ["cart_id", "added_timestamp"]),
-        ("order_events", "user_id,created_at", snap.current_orders(_t(spark, root, "order_events"), True),
+        ("order_events", "user_id,created_at",
+         snap.current_orders(_t(spark, root, "order_events"), True, ("user_id", "created_at")),
          ["user_id", "created_at"]),
     ])
 

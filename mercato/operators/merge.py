@@ -1,5 +1,9 @@
 """Keyed merges of change logs: first write wins, and partial upsert.
 
+Callers project the columns they need first: fields packed into the
+aggregated struct are not pruned by the optimizer, so the projection is what
+keeps the scan narrow.
+
 Both reductions are one hash aggregate per key using ``min_by`` / ``max_by``
 over the arrival order, so Spark combines each key map-side before the
 shuffle. A key holding a third of all messages still costs one small partial
@@ -23,10 +27,11 @@ def order_struct(order: Sequence[str]) -> Column:
 def first_arrivals(df: DataFrame, key: str, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Per non-null ``key``, its first row in ``order``; columns keep their positions."""
     rest = [c for c in df.columns if c != key]
-    return (df.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.min_by(F.struct(*rest), order_struct(order)).alias("_first"))
-              .select(*[F.col(key) if c == key else F.col(f"_first.{c}") for c in df.columns]))
+    keyed = df.where(F.col(key).isNotNull()).groupBy(key)
+    if not rest:
+        return df.where(F.col(key).isNotNull()).select(key).distinct()
+    return (keyed.agg(F.min_by(F.struct(*rest), order_struct(order)).alias("_first"))
+                 .select(*[F.col(key) if c == key else F.col(f"_first.{c}") for c in df.columns]))
 
 
 def current_rows(df: DataFrame, key: str, mutable: Sequence[str],
@@ -37,12 +42,15 @@ def current_rows(df: DataFrame, key: str, mutable: Sequence[str],
     NULLs included; every other column from the first. Columns keep their
     positions, and the arrival columns describe the first arrival.
     """
+    mutable = [c for c in mutable if c in df.columns]
     fixed = [c for c in df.columns if c != key and c not in mutable]
     seq = order_struct(order)
-    reduced = (df.where(F.col(key).isNotNull())
-                 .groupBy(key)
-                 .agg(F.min_by(F.struct(*fixed), seq).alias("_first"),
-                      F.max_by(F.struct(*mutable), seq).alias("_last")))
+    aggs = []
+    if fixed:
+        aggs.append(F.min_by(F.struct(*fixed), seq).alias("_first"))
+    if mutable:
+        aggs.append(F.max_by(F.struct(*mutable), seq).alias("_last"))
+    reduced = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
     return reduced.select(*[
         F.col(key) if c == key else F.col(f"_last.{c}") if c in mutable else F.col(f"_first.{c}")
         for c in df.columns

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.ids import lower_ids
-from mercato.model import CARTS, CART_ITEMS, ORDERS, ORDER_ITEMS, PRODUCT_VIEWS, SESSIONS, TableSpec
+from mercato.model import ARRIVAL, CARTS, CART_ITEMS, ORDERS, ORDER_ITEMS, PRODUCT_VIEWS, SESSIONS, TableSpec
 from mercato.operators.merge import current_rows, first_arrivals
 
 
@@ -19,45 +19,54 @@ def _table_columns(spec: TableSpec, df: DataFrame) -> list[str]:
     return [c for c in spec.column_names if c in df.columns]
 
 
-def stored(capture: DataFrame, spec: TableSpec, lower: bool = False, keep_arrival: bool = False) -> DataFrame:
-    """First arrival per non-null key, with the table's columns as captured."""
-    df = lower_ids(capture, spec.id_columns) if lower else capture
+def _project(capture: DataFrame, spec: TableSpec, columns) -> DataFrame:
+    """Key, the requested table columns (all by default) and the arrival order."""
+    wanted = _table_columns(spec, capture) if columns is None else [c for c in columns if c != spec.key]
+    cols = [spec.key, *[c for c in wanted if c != spec.key]]
+    return capture.select(*cols, *ARRIVAL)
+
+
+def stored(capture: DataFrame, spec: TableSpec, lower: bool = False, columns=None) -> DataFrame:
+    """First arrival per non-null key, with the table's columns as captured.
+
+    ``columns`` narrows the result (and the scan) to the columns a job reads.
+    """
+    df = _project(capture, spec, columns)
+    df = lower_ids(df, spec.id_columns) if lower else df
     out = first_arrivals(df, spec.key)
-    cols = _table_columns(spec, out)
-    if keep_arrival:
-        cols += ["received_at", "topic_partition", "topic_offset"]
-    return out.select(*cols)
+    return out.drop(*ARRIVAL)
 
 
-def current(capture: DataFrame, spec: TableSpec, lower: bool = False) -> DataFrame:
+def current(capture: DataFrame, spec: TableSpec, lower: bool = False, columns=None) -> DataFrame:
     """Partial upsert per non-null key: mutable columns from the last arrival."""
-    df = lower_ids(capture, spec.id_columns) if lower else capture
-    return current_rows(df, spec.key, spec.mutable).select(*_table_columns(spec, df))
+    df = _project(capture, spec, columns)
+    df = lower_ids(df, spec.id_columns) if lower else df
+    return current_rows(df, spec.key, spec.mutable).drop(*ARRIVAL)
 
 
-def stored_order_items(capture: DataFrame, lower: bool = False) -> DataFrame:
-    return stored(capture, ORDER_ITEMS, lower)
+def stored_order_items(capture: DataFrame, lower: bool = False, columns=None) -> DataFrame:
+    return stored(capture, ORDER_ITEMS, lower, columns)
 
 
-def stored_cart_items(capture: DataFrame, lower: bool = False) -> DataFrame:
+def stored_cart_items(capture: DataFrame, lower: bool = False, columns=None) -> DataFrame:
     """Cart items keep the captured text price; reports never read it."""
-    return stored(capture, CART_ITEMS, lower)
+    return stored(capture, CART_ITEMS, lower, columns)
 
 
-def stored_views(capture: DataFrame, lower: bool = False) -> DataFrame:
-    return stored(capture, PRODUCT_VIEWS, lower)
+def stored_views(capture: DataFrame, lower: bool = False, columns=None) -> DataFrame:
+    return stored(capture, PRODUCT_VIEWS, lower, columns)
 
 
-def stored_sessions(capture: DataFrame, lower: bool = False) -> DataFrame:
-    return stored(capture, SESSIONS, lower)
+def stored_sessions(capture: DataFrame, lower: bool = False, columns=None) -> DataFrame:
+    return stored(capture, SESSIONS, lower, columns)
 
 
-def current_orders(capture: DataFrame, lower: bool = False) -> DataFrame:
-    return current(capture, ORDERS, lower)
+def current_orders(capture: DataFrame, lower: bool = False, columns=None) -> DataFrame:
+    return current(capture, ORDERS, lower, columns)
 
 
-def current_carts(capture: DataFrame, lower: bool = False) -> DataFrame:
-    return current(capture, CARTS, lower)
+def current_carts(capture: DataFrame, lower: bool = False, columns=None) -> DataFrame:
+    return current(capture, CARTS, lower, columns)
 
 
 def in_window(df: DataFrame, ts_col: str, start=None, end=None) -> DataFrame:
