@@ -163,8 +163,10 @@ def order_charges(orders: DataFrame) -> DataFrame:
     of the total), both rounded half up to cents, and whether the stored charges fit."""
     total = F.col("total_amount")
     expected_tax = F.round(total * F.lit(TAX_RATE).cast("decimal(3,2)"), 2).cast("decimal(10,2)")
-    cap = F.least(F.lit(ORDER_DISCOUNT_LIMIT).cast("decimal(10,2)"),
-                  F.round(total * F.lit(ORDER_DISCOUNT_SHARE).cast("decimal(3,2)"), 2)).cast("decimal(10,2)")
+    # least() skips NULLs, so a missing total is tested first.
+    cap = F.when(total.isNotNull(), F.least(
+        F.lit(ORDER_DISCOUNT_LIMIT).cast("decimal(10,2)"),
+        F.round(total * F.lit(ORDER_DISCOUNT_SHARE).cast("decimal(3,2)"), 2))).cast("decimal(10,2)")
     return orders.select(
         "order_id", expected_tax.alias("expected_tax"), cap.alias("discount_cap"),
         (F.abs(F.col("tax_amount") - expected_tax) <= F.lit("0.01").cast("decimal(3,2)")).alias("tax_ok"),
@@ -296,7 +298,8 @@ ORDER_CHARGES_SQL = f"""
 WITH o AS ({_ORDERS}),
 c AS (SELECT order_id, tax_amount, discount_amount,
              CAST(round(total_amount * 0.10, 2) AS DECIMAL(10,2)) AS expected_tax,
-             CAST(least(50.00, round(total_amount * 0.20, 2)) AS DECIMAL(10,2)) AS discount_cap FROM o)
+             CAST(CASE WHEN total_amount IS NOT NULL THEN least(50.00, round(total_amount * 0.20, 2)) END
+                  AS DECIMAL(10,2)) AS discount_cap FROM o)
 SELECT order_id, expected_tax, discount_cap, abs(tax_amount - expected_tax) <= 0.01 AS tax_ok,
        discount_amount <= discount_cap AS discount_ok
 FROM c
