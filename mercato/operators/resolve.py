@@ -17,8 +17,8 @@ before a key's first row with valid references are rejected at once, since
 none of them can be stored. Ready rows never conflict with
 each other, so a round decides them all at once with a few joins. Rows whose
 key is held are decided immediately. Most batches settle in one or two
-rounds; each round checkpoints what it decided and what is left, so the
-plans stay shallow. There is no cap on
+rounds; each round is one query whose labelled rows are written once, so
+the next round and the caller read files and plans stay shallow. There is no cap on
 rounds: the loop ends when every row is decided, and the earliest undecided
 row is always ready, so it always ends.
 """
@@ -44,19 +44,19 @@ def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame,
     Returns ``_row, _outcome, _reason``.
     """
     kept = IGNORED if not updatable else UPDATE
+    no_reason = F.lit(None).cast("string")
     base_k = held_keys.select("_k").distinct()
     base_u = held_unique.select("_u").where(F.col("_u").isNotNull()).distinct()
-    inserted_k: list[DataFrame] = []
-    inserted_u: list[DataFrame] = []
+    inserted: list[DataFrame] = []
     pending = rows.select("_row", "_k", "_u", "_seq", "_refs_ok")
     decided = []
     while True:
-        held_k = _union([base_k, *inserted_k])
-        held_u = _union([base_u, *inserted_u])
+        held_k = _union([base_k, *[d.select("_k") for d in inserted]])
+        held_u = _union([base_u, *[d.where(F.col("_u").isNotNull()).select("_u") for d in inserted]])
         # Rows whose key is already held are settled regardless of order.
         flagged = pending.join(held_k.withColumn("_kh", F.lit(True)), "_k", "left")
-        decided.append(flagged.where(F.col("_kh")).select(
-            "_row", F.lit(kept).alias("_outcome"), F.lit(None).cast("string").alias("_reason")))
+        settled = flagged.where(F.col("_kh")).select(
+            "_row", "_k", "_u", "_seq", "_refs_ok", F.lit(kept).alias("_outcome"), no_reason.alias("_reason"))
         open_rows = flagged.where(F.col("_kh").isNull()).drop("_kh")
         # A key's rows before its first row with valid references are rejected
         # now (none of them can be stored, so none holds the key or a value);
@@ -70,34 +70,32 @@ def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame,
                   .join(held_u.withColumn("_uh", F.lit(True)), "_u", "left"))
         early_bad = ~F.col("_refs_ok") & (F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk")))
         candidate = F.col("_seq") == F.col("_fk")
-        ready_cond = early_bad | (candidate & (
+        ready = early_bad | (candidate & (
             F.col("_u").isNull() | F.col("_uh").isNotNull() | (F.col("_seq") == F.col("_fu"))))
-        ready = checkpoint(marked.where(ready_cond).select(
-            "_row", "_k", "_u",
-            F.when(~F.col("_refs_ok"), F.lit(REJECTED))
-             .when(F.col("_uh").isNotNull(), F.lit(REJECTED))
-             .otherwise(F.lit(INSERT)).alias("_outcome"),
-            F.when(~F.col("_refs_ok"), F.lit("ref"))
-             .when(F.col("_uh").isNotNull(), F.lit(f"unique:{unique_label}")).alias("_reason")))
-        decided.append(ready.select("_row", "_outcome", "_reason"))
-        inserted = ready.where(F.col("_outcome") == INSERT)
-        new_k = inserted.select("_k", F.lit(True).alias("_kn"))
-        new_u = inserted.where(F.col("_u").isNotNull()).select("_u", F.lit(True).alias("_un"))
-        inserted_k.append(inserted.select("_k"))
-        inserted_u.append(inserted.where(F.col("_u").isNotNull()).select("_u"))
-        # Undecided rows whose key an insert of this round now holds are settled
-        # (that insert is their key's earliest row); a key's earliest row whose
+        inserts = candidate & F.col("_refs_ok") & F.col("_uh").isNull() & ready
+        marked = marked.withColumns({"_ready": ready, "_ins": inserts})
+        new_k = marked.where("_ins").select("_k", F.lit(True).alias("_kn"))
+        new_u = marked.where(F.col("_ins") & F.col("_u").isNotNull()).select("_u", F.lit(True).alias("_un"))
+        # Rows not ready whose key an insert of this round now holds are settled
+        # (that insert is their key's earliest row); a key's candidate whose
         # unique value an insert of this round took (the earliest row of that
         # value) is rejected. Only the rest waits for the next round.
-        rest = (marked.join(ready.select("_row"), "_row", "left_anti")
-                .join(new_k, "_k", "left").join(new_u, "_u", "left"))
-        decided.append(rest.where(F.col("_kn")).select(
-            "_row", F.lit(kept).alias("_outcome"), F.lit(None).cast("string").alias("_reason")))
-        blocked = F.col("_kn").isNull() & candidate & F.col("_un").isNotNull()
-        decided.append(rest.where(blocked).select(
-            "_row", F.lit(REJECTED).alias("_outcome"), F.lit(f"unique:{unique_label}").alias("_reason")))
-        pending = checkpoint(rest.where(F.col("_kn").isNull() & ~blocked)
-                             .select("_row", "_k", "_u", "_seq", "_refs_ok"))
+        labelled = (marked.join(new_k, "_k", "left").join(new_u, "_u", "left").select(
+            "_row", "_k", "_u", "_seq", "_refs_ok",
+            F.when(F.col("_ready") & ~F.col("_refs_ok"), F.lit(REJECTED))
+             .when(F.col("_ready") & F.col("_uh").isNotNull(), F.lit(REJECTED))
+             .when(F.col("_ready"), F.lit(INSERT))
+             .when(F.col("_kn"), F.lit(kept))
+             .when(candidate & F.col("_un").isNotNull(), F.lit(REJECTED)).alias("_outcome"),
+            F.when(F.col("_ready") & ~F.col("_refs_ok"), F.lit("ref"))
+             .when(F.col("_ready") & F.col("_uh").isNotNull(), F.lit(f"unique:{unique_label}"))
+             .when(F.col("_kn").isNull() & candidate & F.col("_un").isNotNull(), F.lit(f"unique:{unique_label}"))
+             .alias("_reason")))
+        # One written table per round; the next round and the caller read it.
+        done = checkpoint(settled.unionByName(labelled))
+        decided.append(done.where(F.col("_outcome").isNotNull()).select("_row", "_outcome", "_reason"))
+        inserted.append(done.where(F.col("_outcome") == INSERT).select("_k", "_u"))
+        pending = done.where(F.col("_outcome").isNull()).select("_row", "_k", "_u", "_seq", "_refs_ok")
         if pending.isEmpty():
             break
     return _union(decided)
