@@ -108,12 +108,16 @@ def apply_defaults(df: DataFrame, spec: TableSpec, now=None) -> DataFrame:
 def reference_flags(df: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``_ref_<col>`` = False for a set value found in no parent key.
 
-    ``parents`` maps a child column to a one-column frame of parent keys. Keys
-    are de-duplicated before the join, so the join sees each parent once.
+    ``parents`` maps a child column to a one-column frame of parent keys. The
+    parent keys are first cut to the values the child rows mention (a semi-join
+    against the child's distinct values) and de-duplicated, so a small batch
+    never joins a parent table's whole key set and each parent appears once.
     """
     out = df
     for col, keys in parents.items():
-        k = keys.select(F.col(keys.columns[0]).alias(f"_pk_{col}")).where(F.col(f"_pk_{col}").isNotNull()).distinct()
+        mentioned = df.where(F.col(col).isNotNull()).select(F.col(col).alias(f"_pk_{col}")).distinct()
+        k = (keys.select(F.col(keys.columns[0]).alias(f"_pk_{col}")).where(F.col(f"_pk_{col}").isNotNull())
+             .join(mentioned, f"_pk_{col}", "left_semi").distinct())
         out = (out.join(k, out[col] == k[f"_pk_{col}"], "left")
                .withColumn(f"_ref_{col}", F.col(col).isNull() | F.col(f"_pk_{col}").isNotNull())
                .drop(f"_pk_{col}"))

@@ -45,8 +45,13 @@ def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame,
     """
     kept = IGNORED if not updatable else UPDATE
     no_reason = F.lit(None).cast("string")
-    base_k = held_keys.select("_k").distinct()
-    base_u = held_unique.select("_u").where(F.col("_u").isNotNull()).distinct()
+    # Only stored keys and values the batch mentions matter; the semi-joins keep
+    # the per-batch work in proportion to the batch, not to all stored history
+    # (the batch's distinct keys are the small side Spark can broadcast).
+    batch_k = rows.select("_k").distinct()
+    batch_u = rows.where(F.col("_u").isNotNull()).select("_u").distinct()
+    base_k = held_keys.select("_k").join(batch_k, "_k", "left_semi").distinct()
+    base_u = held_unique.select("_u").where(F.col("_u").isNotNull()).join(batch_u, "_u", "left_semi").distinct()
     inserted: list[DataFrame] = []
     pending = rows.select("_row", "_k", "_u", "_seq", "_refs_ok")
     decided = []
