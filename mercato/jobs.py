@@ -481,3 +481,18 @@ def load_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     results = {spec.name: loads.load_profiles(spark, _t(spark, root, spec.name), spec, users, target)
                for spec in loads.PROFILE_SPECS}
     return loads.load_counts(results)
+
+
+# ------------------------------------------------------- added shop reports
+
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, lines and orders per day of the stored order lines."""
+    return kpis.daily_revenue(snap.stored_order_items(_t(spark, root, "order_items"), True,
+                                                      ("order_id", *REVENUE, "created_at")))
+
+
+def abandonment_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Current carts and their abandonment share per device of the cart's session."""
+    return kpis.abandonment_by_device(
+        snap.current_carts(_t(spark, root, "cart_events"), True, ("session_id", "status")),
+        snap.stored_sessions(_t(spark, root, "sessions"), True, ("device_type",)))

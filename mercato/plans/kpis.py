@@ -177,6 +177,35 @@ def conversion_funnel(product_views: DataFrame, cart_items: DataFrame, order_ite
         _pct(F.col("purchases"), F.col("cart_adds")).alias("purchase_conversion"))
 
 
+def daily_revenue(order_items: DataFrame, ts_col: str = "created_at") -> DataFrame:
+    """Per calendar day of the line time: revenue, order lines and distinct orders, by day.
+
+    Lines without a time are left out; a line with a null factor adds no revenue.
+    """
+    day = F.to_date(F.col(ts_col))
+    return (order_items.where(F.col(ts_col).isNotNull())
+            .groupBy(day.alias("day"))
+            .agg(F.sum(_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("order_id").alias("orders"))
+            .orderBy("day"))
+
+
+def abandonment_by_device(carts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Carts, abandoned carts and their share per device type of the cart's session.
+
+    Carts are counted per session first, so the join sees one row per session;
+    carts of unknown sessions, or of sessions without a device, form the NULL group.
+    """
+    per_session = (carts.groupBy("session_id")
+                   .agg(F.count(F.lit(1)).alias("carts"),
+                        F.count_if(_norm_status() == "abandoned").alias("abandoned")))
+    devices = sessions.select("session_id", "device_type")
+    return (per_session.join(devices, "session_id", "left")
+            .groupBy("device_type")
+            .agg(F.sum("carts").alias("carts"), F.sum("abandoned").alias("abandoned"))
+            .withColumn("abandonment_rate", _pct(F.col("abandoned"), F.col("carts"))))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _OI = stored_sql("order_items", "order_item_id")
@@ -288,3 +317,19 @@ SELECT v.product_id, views, coalesce(cart_adds, 0) AS cart_adds, coalesce(purcha
        100.0 * coalesce(purchases, 0) / nullif(coalesce(cart_adds, 0), 0) AS purchase_conversion
 FROM v LEFT JOIN a USING (product_id) LEFT JOIN b USING (product_id)
 """
+
+DAILY_REVENUE_SQL = f"""
+WITH oi AS ({_OI_LOWER})
+SELECT CAST(created_at AS DATE) AS day, sum(unit_price * quantity) AS revenue, count(*) AS lines,
+       count(DISTINCT order_id) AS orders
+FROM oi WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+ABANDONMENT_BY_DEVICE_SQL = f"""
+WITH c AS ({_CARTS_LOWER}), s AS ({stored_sql("sessions", "session_id", ("session_id", "user_id"))})
+SELECT s.device_type, count(*) AS carts,
+       count(*) FILTER (WHERE lower(trim(c.status)) = 'abandoned') AS abandoned,
+       100.0 * count(*) FILTER (WHERE lower(trim(c.status)) = 'abandoned') / count(*) AS abandonment_rate
+FROM c LEFT JOIN s ON c.session_id = s.session_id
+GROUP BY s.device_type
+"""

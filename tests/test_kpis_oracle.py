@@ -23,6 +23,8 @@ CASES = [
     (jobs.churn_rate_by_customers, kpis.CHURN_RATE_BY_CUSTOMERS_SQL, False),
     (jobs.conversion_funnel, kpis.CONVERSION_FUNNEL_SQL, False),
     (jobs.conversion_funnel_all_products, kpis.CONVERSION_FUNNEL_ALL_PRODUCTS_SQL, False),
+    (jobs.daily_revenue, kpis.DAILY_REVENUE_SQL, True),
+    (jobs.abandonment_by_device, kpis.ABANDONMENT_BY_DEVICE_SQL, False),
 ]
 
 
