@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.ids import is_ip, is_uuid, too_long
@@ -24,10 +24,10 @@ PRICE_PATTERN = r"^[+-]?[0-9]{1,8}(\.[0-9]+)?$|^[+-]?\.[0-9]+$"
 
 
 def add_reasons(df: DataFrame, reasons: Sequence[Column]) -> DataFrame:
-    """Append the non-null entries of ``reasons`` to the row's reason list."""
+    """Add the non-null entries of ``reasons`` to the row's reason list (no repeats)."""
     new = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")
     if REASONS in df.columns:
-        return df.withColumn(REASONS, F.concat(F.col(REASONS), new))
+        return df.withColumn(REASONS, F.array_distinct(F.concat(F.col(REASONS), new)))
     return df.withColumn(REASONS, new)
 
 
@@ -143,10 +143,11 @@ def check_unique(df: DataFrame, cols: Sequence[str], order: Sequence[str], curre
     """Flag every row but the first per value of ``cols`` (in ``order``), and any
     row whose value is already in ``current``. A value with a NULL never collides."""
     name = label or ",".join(cols)
-    full = F.coalesce(*[F.col(c).isNull() for c in cols]) if len(cols) == 1 else \
-        F.greatest(*[F.col(c).isNull() for c in cols])
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
     seq = F.struct(*[F.col(c) for c in order])
-    firsts = (df.where(~full).groupBy(*cols).agg(F.min(seq).alias("_first_seq")))
+    firsts = df.where(~any_null).groupBy(*cols).agg(F.min(seq).alias("_first_seq"))
     out = df.join(firsts, list(cols), "left")
     dup = out["_first_seq"].isNotNull() & (seq != out["_first_seq"])
     if current is not None:
@@ -164,13 +165,6 @@ def duplicate_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return per.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """True for the first row per key value in ``order`` (rows with a NULL key are each first)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
-    return any_null | (F.row_number().over(w) == 1)
-
-
 def quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows by their reason list: (accepted, rejected with ``reasons``)."""
     ok = F.size(F.col(REASONS)) == 0
