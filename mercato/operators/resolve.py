@@ -52,6 +52,8 @@ def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame,
     batch_u = rows.where(F.col("_u").isNotNull()).select("_u").distinct()
     base_k = held_keys.select("_k").join(batch_k, "_k", "left_semi").distinct()
     base_u = held_unique.select("_u").where(F.col("_u").isNotNull()).join(batch_u, "_u", "left_semi").distinct()
+    if not unique_label:
+        return _resolve_keys_only(rows, base_k, kept, checkpoint)
     inserted: list[DataFrame] = []
     pending = rows.select("_row", "_k", "_u", "_seq", "_refs_ok")
     decided = []
@@ -106,6 +108,22 @@ def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame,
     return _union(decided)
 
 
+def _resolve_keys_only(rows: DataFrame, held_k: DataFrame, kept: str,
+                       checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Without another unique key one pass decides every row: per key, the rows
+    before its first row with valid references are rejected, that row is
+    inserted and every later row is settled as ignored or an update."""
+    flagged = rows.join(held_k.withColumn("_kh", F.lit(True)), "_k", "left")
+    first_k = flagged.groupBy("_k").agg(F.min(F.when(F.col("_refs_ok"), F.col("_seq"))).alias("_fk"))
+    marked = flagged.join(first_k, "_k", "inner")
+    outcome = (F.when(F.col("_kh").isNotNull(), F.lit(kept))
+               .when(F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk")), F.lit(REJECTED))
+               .when(F.col("_seq") == F.col("_fk"), F.lit(INSERT))
+               .otherwise(F.lit(kept)))
+    reason = F.when(F.col("_kh").isNull() & (F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk"))), F.lit("ref"))
+    return checkpoint(marked.select("_row", outcome.alias("_outcome"), reason.alias("_reason")))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
