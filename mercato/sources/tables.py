@@ -71,6 +71,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (callers pass only their own scratch paths)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_tables(spark: SparkSession, source) -> list[str]:
     """Names of the tables a Parquet folder holds, sorted."""
     if isinstance(source, JdbcSource):
