@@ -54,18 +54,18 @@ def signatures(texts: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np
     shingle = np.concatenate([s for s, _ in texts])
     rate = np.concatenate([c / c.sum() for _, c in texts])
     text = np.repeat(np.arange(len(texts)), [len(s) for s, _ in texts])
-    time, turn = np.zeros(len(shingle)), np.uint64(0)
+    time, stream = np.zeros(len(shingle)), shingle
     while len(shingle):
-        turn += np.uint64(1)
-        random = _mixed(shingle + turn * _ODD)
-        time = time - np.log1p(-(random >> np.uint64(11)) * 2.0 ** -53) / rate
+        stream = stream + _ODD
+        random = _mixed(stream)
+        time = time - np.log1p((random >> np.uint64(11)) * -(2.0 ** -53)) / rate
         register = text * registers + (_mixed(random + _ODD) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, register, time)
         won = first[register] == time
         winner[register[won]] = shingle[won]
         latest = first.reshape(-1, registers).max(axis=1)
         live = time < latest[text]
-        shingle, rate, text, time = shingle[live], rate[live], text[live], time[live]
+        shingle, stream, rate, text, time = shingle[live], stream[live], rate[live], text[live], time[live]
     return winner.reshape(-1, registers)
 
 
