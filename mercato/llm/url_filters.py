@@ -11,7 +11,7 @@ from mercato.llm.ordering import stored
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port or final dot; null if there is none."""
     found = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    return F.nullif(F.rtrim(F.lit("."), found), F.lit(""))
+    return F.nullif(F.rtrim(found, F.lit(".")), F.lit(""))
 
 
 def domains(name: Column) -> Column:
