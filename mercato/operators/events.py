@@ -19,7 +19,7 @@ from mercato.functions.ids import UUID_PATTERN
 from mercato.model import TABLES, TableSpec
 
 # ISO local timestamp with T or a space and an optional fraction.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 

@@ -89,8 +89,8 @@ def copy_tables(spark: SparkSession, source, target, pattern: str = "%",
         write_table(read_table(spark, source, t), target, t, "overwrite")
     counts = [read_table(spark, target, t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in chosen]
-    out = counts[0]
-    for c in counts[1:]:
+    out = spark.createDataFrame([], "table_name string, row_count bigint")
+    for c in counts:
         out = out.unionByName(c)
     return out
 
@@ -112,7 +112,7 @@ def ensure_tables(spark: SparkSession, target, specs: Iterable[TableSpec]) -> Da
     counts = [read_table(spark, target, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), F.lit(flag).alias("created"), "row_count")
               for name, flag in created.items()]
-    out = counts[0]
-    for c in counts[1:]:
+    out = spark.createDataFrame([], "table_name string, row_count bigint")
+    for c in counts:
         out = out.unionByName(c)
     return out
