@@ -26,6 +26,8 @@ EDITS = 0.07
 PASSAGE = 400
 #: Characters of benchmark text that go to the tasks at a time.
 BLOCK = 2_000_000
+#: Size of the table that tells most q-grams foreign to the benchmark at a glance.
+SLOT_BITS = 23
 LEAKS = "array<struct<item_id:bigint,edits:int>>"
 
 
@@ -35,15 +37,30 @@ def plain(text: str) -> np.ndarray:
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
-    grams = np.zeros(max(len(codes) - Q + 1, 0), np.uint64)
-    for i in range(Q):
-        grams = grams * np.uint64(0x100000001B3) + codes[i:i + len(grams)]
-    return grams
+    """A hash of each q-gram, put together from those of 1, 2, 4, ... characters."""
+    if len(codes) < Q:
+        return np.zeros(0, np.uint64)
+    whole, length = np.zeros(len(codes) + 1, np.uint64), 0
+    part, size, factor = codes.astype(np.uint64), 1, 0x100000001B3
+    while length < Q:
+        if Q & size:
+            whole = whole[:len(whole) - size] * np.uint64(factor) + part[length:]
+            length += size
+        part = part[:-size] * np.uint64(factor) + part[size:]
+        size, factor = 2 * size, factor * factor % (1 << 64)
+    return whole
+
+
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
 
 
 @dataclass
 class Passages:
-    """The q-grams of a block of benchmark items, sorted, with the passage and place of each."""
+    """The q-grams of a block of benchmark items, sorted, with the passage and place of each.
+
+    ``taken`` marks the slots that their hashes fall into.
+    """
 
     items: np.ndarray
     codes: list[np.ndarray]
@@ -53,6 +70,7 @@ class Passages:
     first: np.ndarray
     passage: np.ndarray
     place: np.ndarray
+    taken: np.ndarray
 
 
 def indexed(items: list[tuple[int, str]]) -> Passages:
@@ -70,8 +88,10 @@ def indexed(items: list[tuple[int, str]]) -> Passages:
     place = np.concatenate([np.arange(n - Q + 1) for n in length] or [np.zeros(0, np.int64)])
     order = np.argsort(grams, kind="stable")
     distinct, first = np.unique(grams[order], return_index=True)
+    taken = np.zeros(1 << SLOT_BITS, bool)
+    taken[_slot(distinct)] = True
     return Passages(np.array(ids, np.int64), codes, budget, length - Q + 1 - budget * Q, distinct,
-                    np.append(first, len(grams)), passage[order], place[order])
+                    np.append(first, len(grams)), passage[order], place[order], taken)
 
 
 def edits(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> int:
@@ -95,17 +115,26 @@ def found(text: str, known: Passages) -> list[dict]:
     grams = _grams(codes)
     if not len(grams) or not len(known.grams):
         return []
-    at = np.searchsorted(known.grams, grams).clip(max=len(known.grams) - 1)
-    where = np.flatnonzero(known.grams[at] == grams)
-    start, times = known.first[at[where]], known.first[at[where] + 1] - known.first[at[where]]
+    where = np.flatnonzero(known.taken[_slot(grams)])
+    at = np.searchsorted(known.grams, grams[where]).clip(max=len(known.grams) - 1)
+    same = known.grams[at] == grams[where]
+    where, at = where[same], at[same]
+    if not len(where):
+        return []
+    start, times = known.first[at], known.first[at + 1] - known.first[at]
     shared = np.repeat(start - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum())
     passage, diagonal = known.passage[shared], np.repeat(where, times) - known.place[shared]
+    enough = np.bincount(passage, minlength=len(known.least)) >= known.least  # in all bands together
+    passage, diagonal = passage[enough[passage]], diagonal[enough[passage]]
+    if not len(passage):
+        return []
     half = known.budget[passage] + 1
     result: dict[int, int] = {}
     for shift in (0, 1):
         band = (diagonal + shift * half) // (2 * half)
-        bands, count = np.unique(np.column_stack([passage, band]), axis=0, return_counts=True)
-        for p, b in bands[count >= known.least[bands[:, 0]]]:
+        lowest, span = band.min(), band.max() - band.min() + 1
+        both, count = np.unique(passage * span + band - lowest, return_counts=True)
+        for p, b in ((x // span, x % span + lowest) for x in both[count >= known.least[both // span]]):
             width, item = 2 * int(known.budget[p] + 1), int(known.items[p])
             if result.get(item) != 0:
                 low = int(b) * width - shift * width // 2
