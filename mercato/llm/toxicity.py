@@ -52,12 +52,13 @@ def fitted(texts: list[np.ndarray], y: np.ndarray, passes: int = 4, rate: float
     """How far each bucket speaks for label 1, with a 0 at the end for index -1.
 
     Embeddings and softmax are trained together on the average of each text's distinct n-grams. Of
-    these, the ones in fewer than ``LEAST`` texts, or in more than one of ten, tell nothing and are left out.
+    these, the ones in fewer than ``LEAST`` texts, or in more than one of ten harmless texts, tell nothing and are left out.
     """
     random = np.random.default_rng(0)
     bags = [np.unique(t[t >= 0]) for t in texts]
     seen = np.bincount(np.concatenate(bags), minlength=1 << BITS)
-    useful = (seen >= LEAST) & (seen <= max(len(y) / 10, LEAST))
+    harmless = np.bincount(np.concatenate([b for b, label in zip(bags, y) if label == 0]), minlength=1 << BITS)
+    useful = (seen >= LEAST) & (harmless <= max((y == 0).sum() / 10, LEAST))
     bags = [b[useful[b]] for b in bags]
     vectors, softmax, bias = np.zeros((1 << BITS, SIZE), np.float32), random.normal(0, 0.5, (2, SIZE)), np.zeros(2)
     weight = len(y) / 2 / np.where(y == 1, max(y.sum(), 1), max((1 - y).sum(), 1))
@@ -93,7 +94,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, column: str = "score") ->
     texts, y = labelled(docs, labels, "toxic", SAMPLE)
     if len(set(y)) < 2:
         return docs.withColumn(column, F.lit(float(len(y) > 0 and y[0])))
-    value, (slope, offset) = calibrated([subwords(t) for t in texts], y, fitted, margin, folds=2)
+    value, (slope, offset) = calibrated([subwords(t) for t in texts], y, fitted, margin)
     value = value.astype(np.float32)
     return scored(docs, column, lambda text: float(sigmoid(slope * margin(value, subwords(text)) + offset)))
 
