@@ -128,12 +128,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns)
     links = stored(links.where(a != b).select(F.greatest(a, b).alias("key"), F.least(a, b).alias("label")).distinct(), "links")
-    state = None
     while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("key", "label").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links
-        state = now
+        ends = links.select("key", F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("label", F.lit(0), F.lit(1)))
+        if not ends.groupBy("key").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count():
+            return links  # every key has one label, and no label is a key
         both = links.union(links.select("label", "key"))
         least = both.groupBy("key").agg(F.min("label").alias("least")).withColumn("least", F.least("key", "least"))
         links = both.where("label > key").join(least, "key").select(F.col("label").alias("key"), F.col("least").alias("label"))
