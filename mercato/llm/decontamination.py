@@ -149,7 +149,7 @@ def _search(known: Passages) -> Callable:
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([found(t, known) for t in texts], dtype=object)
 
-    return search
+    return search.asNondeterministic()  # or a filter on the result would search every text a second time
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
