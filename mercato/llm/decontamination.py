@@ -4,6 +4,9 @@ A passage copied with at most k edits keeps at least ``length - Q + 1 - k * Q``
 q-grams, all on diagonals (place in the document less place in the passage) no more than k
 apart. Bands of 2k + 2 diagonals that overlap by half therefore hold them all in one band.
 Bands with that many shared q-grams are verified by an alignment within the band.
+
+Besides its long passages an item has shorter ones that overlap, so that a quote from anywhere in it
+holds one of them whole. The long ones find copies whose edits crowd in one place.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ Q = 10
 EDITS = 0.07
 #: Longer benchmark items are cut into passages of at most this length; one passage in a document suffices.
 PASSAGE = 400
+#: Length of the overlapping passages, and the distance from one to the next. Every quote as long as both together holds one.
+WINDOW, STEP = 200, 100
 #: Characters of benchmark text that go to the tasks at a time.
 BLOCK = 2_000_000
 #: Size of the table that tells most q-grams foreign to the benchmark at a glance.
@@ -59,10 +64,11 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 class Passages:
     """The q-grams of a block of benchmark items, sorted, with the passage and place of each.
 
-    ``taken`` marks the slots that their hashes fall into.
+    ``taken`` marks the slots that their hashes fall into, ``window`` the overlapping passages.
     """
 
     items: np.ndarray
+    window: np.ndarray
     codes: list[np.ndarray]
     budget: np.ndarray
     least: np.ndarray
@@ -73,14 +79,21 @@ class Passages:
     taken: np.ndarray
 
 
+def _windows(whole: np.ndarray) -> list[np.ndarray]:
+    """The overlapping passages of an item; the last one ends where the item ends."""
+    last = len(whole) - WINDOW
+    return [whole[at:at + WINDOW] for at in [*range(0, last, STEP), last]] if last > 0 else []
+
+
 def indexed(items: list[tuple[int, str]]) -> Passages:
-    ids, codes = [], []
+    ids, window, codes = [], [], []
     for item, text in items:
         whole = plain(text)
-        for part in np.array_split(whole, max(-(-len(whole) // PASSAGE), 1)):
-            if len(part) >= Q:
-                ids.append(item)
-                codes.append(part)
+        long = [p for p in np.array_split(whole, max(-(-len(whole) // PASSAGE), 1)) if len(p) >= Q]
+        short = _windows(whole)
+        ids += [item] * (len(long) + len(short))
+        window += [False] * len(long) + [True] * len(short)
+        codes += long + short
     length = np.array([len(c) for c in codes], np.int64)
     budget = np.minimum((length * EDITS).astype(np.int64), (length - Q) // Q)
     grams = np.concatenate([_grams(c) for c in codes] or [np.zeros(0, np.uint64)])
@@ -90,8 +103,8 @@ def indexed(items: list[tuple[int, str]]) -> Passages:
     distinct, first = np.unique(grams[order], return_index=True)
     taken = np.zeros(1 << SLOT_BITS, bool)
     taken[_slot(distinct)] = True
-    return Passages(np.array(ids, np.int64), codes, budget, length - Q + 1 - budget * Q, distinct,
-                    np.append(first, len(grams)), passage[order], place[order], taken)
+    return Passages(np.array(ids, np.int64), np.array(window, bool), codes, budget, length - Q + 1 - budget * Q,
+                    distinct, np.append(first, len(grams)), passage[order], place[order], taken)
 
 
 def edits(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> int:
@@ -109,8 +122,31 @@ def edits(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> int:
     return int(cost.min())
 
 
+def _verified(passage: np.ndarray, diagonal: np.ndarray, codes: np.ndarray, known: Passages) -> dict[int, int]:
+    """The fewest edits of each item that has one of the passages in the text ``codes``, given the shared q-grams."""
+    result: dict[int, int] = {}
+    if not len(passage):
+        return result
+    half = known.budget[passage] + 1
+    for shift in (0, 1):
+        band = (diagonal + shift * half) // (2 * half)
+        lowest, span = band.min(), band.max() - band.min() + 1
+        both, count = np.unique(passage * span + band - lowest, return_counts=True)
+        for p, b in ((x // span, x % span + lowest) for x in both[count >= known.least[both // span]]):
+            width, item = 2 * int(known.budget[p] + 1), int(known.items[p])
+            if result.get(item) != 0:
+                low = int(b) * width - shift * width // 2
+                fewest = edits(known.codes[p], codes, low, low + width - 1)
+                if fewest <= known.budget[p]:
+                    result[item] = min(fewest, result.get(item, fewest))
+    return result
+
+
 def found(text: str, known: Passages) -> list[dict]:
-    """The items with a passage in ``text``, each with its fewest edits."""
+    """The items with a passage in ``text``, each with its fewest edits.
+
+    The overlapping passages count only for items without a long one in the text.
+    """
     codes = plain(text)
     grams = _grams(codes)
     if not len(grams) or not len(known.grams):
@@ -126,21 +162,10 @@ def found(text: str, known: Passages) -> list[dict]:
     passage, diagonal = known.passage[shared], np.repeat(where, times) - known.place[shared]
     enough = np.bincount(passage, minlength=len(known.least)) >= known.least  # in all bands together
     passage, diagonal = passage[enough[passage]], diagonal[enough[passage]]
-    if not len(passage):
-        return []
-    half = known.budget[passage] + 1
-    result: dict[int, int] = {}
-    for shift in (0, 1):
-        band = (diagonal + shift * half) // (2 * half)
-        lowest, span = band.min(), band.max() - band.min() + 1
-        both, count = np.unique(passage * span + band - lowest, return_counts=True)
-        for p, b in ((x // span, x % span + lowest) for x in both[count >= known.least[both // span]]):
-            width, item = 2 * int(known.budget[p] + 1), int(known.items[p])
-            if result.get(item) != 0:
-                low = int(b) * width - shift * width // 2
-                fewest = edits(known.codes[p], codes, low, low + width - 1)
-                if fewest <= known.budget[p]:
-                    result[item] = min(fewest, result.get(item, fewest))
+    window = known.window[passage]
+    result = _verified(passage[~window], diagonal[~window], codes, known)
+    window &= ~np.isin(known.items[passage], list(result))
+    result |= _verified(passage[window], diagonal[window], codes, known)
     return [{"item_id": item, "edits": n} for item, n in sorted(result.items())]
 
 
@@ -155,6 +180,7 @@ def _search(known: Passages) -> Callable:
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``leaks``, an array of (item_id, edits) for the benchmark items with a passage in the text.
 
+    An unchanged quote of 300 characters from anywhere in an item is found, and so is a shorter item as a whole.
     Whole texts are searched; null and empty ones hold nothing. Case and white space don't count. Items
     without an id, and those under ten characters, are never found. The benchmark goes to the tasks
     in blocks of bounded size, each of which searches all documents. A column named leaks is replaced.

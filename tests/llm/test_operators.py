@@ -36,6 +36,16 @@ def test_passages_are_found_with_few_edits_only():
     assert inside(" ".join(words(5, 400))) == [] and inside("") == []
 
 
+def test_quotes_are_found_from_anywhere_in_an_item():
+    long, short = " ".join(words(6, 200))[:800], " ".join(words(7, 100))[:390]
+    known = decontamination.indexed([(1, long), (2, short)])
+    inside = lambda t: [(f["item_id"], f["edits"]) for f in decontamination.found(f"{' '.join(words(8, 50))} {t} end", known)]
+    assert inside(long[100:700]) == [(1, 0)]  # holds neither half of the item
+    assert inside(short[45:345]) == [(2, 0)]
+    assert inside(short[:195] + "?" * 20 + short[195:]) == [(2, 20)]  # too many edits for a part, not for the whole
+    assert inside(long[300:400]) == []
+
+
 def test_nearest_equal_a_full_search(spark):
     x = np.random.default_rng(0).normal(size=(400, 16))
     x[7] = x[8]
