@@ -84,6 +84,17 @@ def test_secrets_equal_a_scan_by_regular_expressions(spark, tmp_path):
     assert "key" not in found[3].spans
 
 
+def test_keys_after_an_equals_sign_are_secrets(spark, tmp_path):
+    access, key = "AKIA" + "ABCD1234" * 2, "aB3/" * 10  # made up for the test
+    lines = f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    rows = [(1, lines), (2, f"AWS_SECRET_ACCESS_KEY={key}"), (3, f"{access} digest={key}=")]
+    write(spark.createDataFrame(rows, "doc_id long, text string"), tmp_path, "documents")
+    spans = {r.doc_id: r.spans for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    at = lines.index(key)
+    assert f"key:{at}:{at + 40}" in spans[1].split(",")
+    assert "key" not in spans[2] and "key" not in spans[3]
+
+
 @pytest.mark.parametrize("module, label, score", [(quality, "quality", quality.with_quality), (toxicity, "toxic", toxicity.with_toxicity)])
 def test_unseen_texts_are_told_apart(spark, module, label, score):
     rows = [(i, sentence(i, GOOD if i % 2 else BAD), i % 2) for i in range(240)]
