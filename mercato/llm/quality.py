@@ -17,7 +17,8 @@ from mercato.sources.tables import read_table
 LONGEST = 4
 BITS = 18
 THRESHOLD = 0.7
-#: Below this score a document is more likely bad than good, and is rejected from a corpus.
+#: Below this score a document is rejected from a corpus. Doubtful ones up to ``THRESHOLD`` stay: among held-out texts
+#: more of them are good than bad.
 REJECTED = 0.3
 
 
