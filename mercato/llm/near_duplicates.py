@@ -175,13 +175,8 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             return labels
 
 
-def with_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with ``class_id``, the smallest doc_id among the documents that are copies or near copies of each other.
-
-    Similarity carries over: if a is like b and b like c, all three share a class. Case and white space
-    don't count. A null text is an empty one, and texts without words are alike only if equal. A class whose doc_ids
-    are all null has a null class_id. Texts are told apart by 64-bit hashes. A column named class_id is replaced.
-    """
+def _classed(docs: DataFrame, similarity: float) -> DataFrame:
+    """``docs`` with ``class_id`` and ``_label``, which names the class even if none of its documents has a doc_id."""
     docs = docs.drop("class_id")
     text = F.coalesce("text", F.lit(""))
     labels = text_classes(docs.select(F.xxhash64(text).alias("key"), text.alias("text")), similarity)
@@ -189,20 +184,27 @@ def with_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     keys = docs.select("doc_id", F.xxhash64(text).alias("_key")).groupBy("_key").agg(F.min("doc_id").alias("_least"))
     classed = keys.join(labels, "_key", "left").withColumn("_label", F.coalesce("_label", "_key"))
     least = classed.groupBy("_label").agg(F.min("_least").alias("class_id"))
-    classed = stored(classed.join(least, "_label").select("_key", "class_id"), "classes")
+    classed = stored(classed.join(least, "_label").select("_key", "class_id", "_label"), "classes")
     return docs.withColumn("_key", F.xxhash64(text)).join(classed, "_key").drop("_key")
 
 
+def with_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with ``class_id``, the smallest doc_id among the documents that are copies or near copies of each other.
+
+    Similarity carries over: if a is like b and b like c, all three share a class. Case and white space
+    don't count. A null text is an empty one, and texts without words are alike only if equal. A class whose doc_ids
+    are all null has a null class_id. Texts are told apart by 64-bit hashes. A column named class_id is replaced.
+    """
+    return _classed(docs, similarity).drop("_label")
+
+
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class: that with the smallest doc_id, once if it is repeated.
 
-    Of rows that share this doc_id with different contents, any one stays. Rows without doc_id stay unless
-    a copy has one.
+    Of a class's rows that share this doc_id, or of all its rows if none has a doc_id, any one stays.
     """
-    classed = with_classes(docs, similarity)
-    first = classed.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    known = first.where("class_id is not null").dropDuplicates(["class_id"])
-    return known.union(first.where("class_id is null")).select(*docs.columns)
+    first = _classed(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return first.dropDuplicates(["_label"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,13 @@ def test_copies_and_near_copies_share_a_class(spark):
     assert near_duplicates.with_classes(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_class_stays_with_or_without_ids(spark):
+    a, b, c, d = (" ".join(words(seed, 100)) for seed in (11, 12, 13, 14))
+    rows = [(None, a), (None, a), (None, a + " more"), (None, b), (6, b), (5, b), (5, b), (7, c), (7, d)]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:200]) for r in kept) == sorted([(0, a[:200]), (5, b[:200]), (7, c[:200]), (7, d[:200])])
+
+
 def test_passages_are_found_with_few_edits_only():
     passage = " ".join(words(3, 40))
     known = decontamination.indexed([(1, passage), (2, "short"), (3, " ".join(words(4, 300)))])
