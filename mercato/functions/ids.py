@@ -27,12 +27,20 @@ IPV6_PATTERN = (
     rf"|{_H}:(:{_H}){{1,6}}"
     rf"|:((:{_H}){{1,7}}|:)"
     rf"|({_H}:){{6}}{_V4}"
-    rf"|::(ffff(:0{{1,4}})?:)?{_V4}"
-    rf"|({_H}:){{1,4}}:{_V4}"
+    rf"|::({_H}:){{0,5}}{_V4}"
+    + "".join(rf"|({_H}:){{{n}}}:({_H}:){{0,{5 - n}}}{_V4}" for n in range(1, 6)) +
     r")$"
 )
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without white space around it: spaces, tabs and line breaks."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
+
+
 def lower_id(c: str | Column) -> Column:
     return F.lower(F.col(c) if isinstance(c, str) else c)
 

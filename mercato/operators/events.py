@@ -20,39 +20,44 @@ from mercato.model import TABLES, TableSpec
 
 # ISO local timestamp with T or a space and an optional fraction.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_INTEGER = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+_NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+# How a field of each kind is written in JSON and typed afterwards; other kinds are text.
+_KINDS = {"id": "id", "ts": "ts", "int": "int", "money": "money", "bool": "bool", "interval": "int"}
+_TYPES = {"ts": "timestamp_ntz", "int": "int", "money": "decimal(10,2)", "bool": "boolean"}
 
 
 def topic_fields(spec: TableSpec) -> list[tuple[str, str]]:
-    """(field, kind) of a topic's payload: kinds are id, string, ts, int."""
-    kinds = {"id": "id", "ts": "ts", "int": "int"}
-    return [(c.name, kinds.get(c.dtype, "string")) for c in spec.columns]
+    """(field, kind) of a topic's payload: kinds are id, string, ts, int, money and bool.
+
+    Durations are whole seconds, and a cart item's price is text, as their producers send them.
+    """
+    text = {"unit_price"} if spec.name == "cart_items" else set()
+    return [(c.name, "string" if c.name in text else _KINDS.get(c.dtype, "string")) for c in spec.columns]
 
 
-# The three topics delivered as raw JSON, with their declared payload fields.
+# The three topics captured as raw JSON, with their declared payload fields.
 JSON_TOPICS = {t: topic_fields(TABLES[t]) for t in ("support_tickets", "ticket_messages", "wishlists")}
 
 
-def _field_checks(v: Column, name: str, kind: str, first: bool) -> tuple[Column, Column, list[Column]]:
-    """The typed value, the raw node and the reasons of one field."""
-    node = F.try_variant_get(v, f"$.{name}", "variant")
+def _field_checks(node: Column, name: str, kind: str, first: bool) -> tuple[Column, list[Column]]:
+    """The typed value and the reasons of one field, given its parsed node."""
     present = node.isNotNull()
     is_null = present & F.is_variant_null(node)
     vtype = F.schema_of_variant(node)
-    if kind == "int":
-        type_ok = vtype.isin(*_INTEGER_TYPES) & F.try_variant_get(v, f"$.{name}", "int").isNotNull()
-        value = F.try_variant_get(v, f"$.{name}", "int")
+    if kind in ("int", "money", "bool"):
+        value = F.try_variant_get(node, "$", _TYPES[kind])
+        type_ok = (vtype == "BOOLEAN" if kind == "bool" else vtype.rlike(_INTEGER if kind == "int" else _NUMBER)) & value.isNotNull()
     else:
-        text = F.try_variant_get(v, f"$.{name}", "string")
+        value = F.try_variant_get(node, "$", "string")
         type_ok = vtype == F.lit("STRING")
         if kind == "ts":
-            parsed = F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz")
-            type_ok = type_ok & text.rlike(TIMESTAMP_PATTERN) & parsed.isNotNull()
+            parsed = F.regexp_replace(value, "T", " ").try_cast("timestamp_ntz")
+            type_ok = type_ok & value.rlike(TIMESTAMP_PATTERN) & parsed.isNotNull()
             value = parsed
         elif kind == "id":
-            value = F.lower(text)
-        else:
-            value = text
+            value = F.lower(value)
     typed_bad = present & ~is_null & ~F.coalesce(type_ok, F.lit(False))
     reasons = [
         F.when(~present, F.lit(f"missing:{name}")),
@@ -62,8 +67,7 @@ def _field_checks(v: Column, name: str, kind: str, first: bool) -> tuple[Column,
         reasons.append(F.when(present & ~is_null & ~typed_bad & ~value.rlike(UUID_PATTERN), F.lit(f"id:{name}")))
     if first:
         reasons.append(F.when(is_null, F.lit("null_key")))
-    good = F.when(present & ~is_null & ~typed_bad, value)
-    return good, node, reasons
+    return F.when(present & ~is_null & ~typed_bad, value), reasons
 
 
 def decode_events(raw: DataFrame, fields: Sequence[tuple[str, str]], value_col: str = "value") -> DataFrame:
@@ -73,24 +77,21 @@ def decode_events(raw: DataFrame, fields: Sequence[tuple[str, str]], value_col:
     (sorted), ``ok`` and one typed column per field (NULL when the field is
     absent, null or mistyped; ids lower-cased; timestamps as ``timestamp_ntz``).
     """
-    v = F.try_parse_json(F.col(value_col))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    kept = [c for c in raw.columns if c not in {n for n, _ in fields}]
+    # The message and its fields are columns of their own, so that each is parsed once, not once for every check.
+    parsed = raw.select(*kept, F.try_parse_json(value_col).alias("_json"))
+    parsed = parsed.withColumn("_object", F.coalesce(F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)))
+    parsed = parsed.select(*kept, "_object", *[F.when(F.col("_object"), F.try_variant_get("_json", f"$.{n}", "variant")).alias(f"_node_{n}")
+                                               for n, _ in fields])
     typed, reasons = {}, []
     for i, (name, kind) in enumerate(fields):
-        good, _, rs = _field_checks(v, name, kind, i == 0)
-        typed[name] = F.when(is_object, good)
+        typed[name], rs = _field_checks(F.col(f"_node_{name}"), name, kind, i == 0)
         reasons += rs
-    all_reasons = F.when(~is_object, F.array(F.lit("bad_json"))).otherwise(
-        F.array_sort(F.array_compact(F.array(*reasons))))
-    first = fields[0][0]
-    record_key = F.when(is_object, F.try_variant_get(v, f"$.{first}", "string")).otherwise(F.lit(None))
-    record_key = F.when(F.schema_of_variant(F.try_variant_get(v, f"$.{first}", "variant")) == "STRING", record_key)
-    return raw.withColumns({"record_key": record_key, "reasons": all_reasons}).withColumns(
-        {"ok": F.size("reasons") == 0, **{n: c.cast(_cast_of(k)) for (n, k), c in zip(fields, typed.values())}})
-
-
-def _cast_of(kind: str) -> str:
-    return {"id": "string", "string": "string", "ts": "timestamp_ntz", "int": "int"}[kind]
+    all_reasons = F.when(~F.col("_object"), F.array(F.lit("bad_json"))).otherwise(F.array_sort(F.array_compact(F.array(*reasons))))
+    first = F.col(f"_node_{fields[0][0]}")
+    record_key = F.when(F.schema_of_variant(first) == "STRING", F.try_variant_get(first, "$", "string"))
+    decoded = parsed.select(*kept, record_key.alias("record_key"), all_reasons.alias("reasons"), *[c.alias(n) for n, c in typed.items()])
+    return decoded.withColumn("ok", F.size("reasons") == 0)
 
 
 def decode_topic_messages(messages: DataFrame, topics: dict[str, list[tuple[str, str]]] = JSON_TOPICS) -> DataFrame:
@@ -106,15 +107,17 @@ def decode_topic_messages(messages: DataFrame, topics: dict[str, list[tuple[str,
     return out
 
 
+def json_value(columns: Sequence[str], separator: str = "T") -> Column:
+    """A row's ``columns`` as one JSON object: compact, nulls written, timestamps with six fraction digits and
+    ``separator`` before the time, decimals with their full scale, non-ASCII text kept raw."""
+    stamp = f"yyyy-MM-dd'{separator}'HH:mm:ss.SSSSSS"
+    return F.to_json(F.struct(*[F.col(c) for c in columns]),
+                     {"ignoreNullFields": "false", "timestampNTZFormat": stamp, "timestampFormat": stamp})
+
+
 def encode_events(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows as keyed JSON messages: compact, nulls written, timestamps with six
-    fraction digits, decimals with their full scale, non-ASCII text kept raw."""
-    cols = list(columns or df.columns)
-    value = F.to_json(F.struct(*[F.col(c) for c in cols]),
-                      {"ignoreNullFields": "false",
-                       "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-                       "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return df.select(F.col(key).cast("string").alias("key"), value.alias("value"))
+    """Rows as keyed JSON messages (see :func:`json_value`)."""
+    return df.select(F.col(key).cast("string").alias("key"), json_value(columns or df.columns).alias("value"))
 
 
 def decode_values(messages: DataFrame, spec: TableSpec, value_col: str = "value") -> DataFrame:

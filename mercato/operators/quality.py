@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.ids import is_ip, is_uuid, too_long
+from mercato.functions.ids import is_ip, is_uuid, too_long, trimmed
 from mercato.model import TableSpec
 
 REASONS = "_reasons"
@@ -80,9 +80,10 @@ def check_not_null(df: DataFrame, spec: TableSpec, strict: bool = False) -> Data
 
 def parse_price(text: Column) -> tuple[Column, Column]:
     """(decimal(10,2) value rounded half up, True when the trimmed text is a plain decimal)."""
-    t = F.trim(text)
+    t = trimmed(text)
     ok = t.rlike(PRICE_PATTERN)
-    value = F.when(ok, F.round(t.try_cast("decimal(38,18)"), 2).try_cast("decimal(10,2)"))
+    # The third fraction digit decides; more would be rounded twice.
+    value = F.when(ok, F.round(F.regexp_extract(t, r"^[^.]*(\.[0-9]{0,3})?", 0).try_cast("decimal(12,3)"), 2).try_cast("decimal(10,2)"))
     return value, ok & value.isNotNull()
 
 

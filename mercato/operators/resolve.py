@@ -9,18 +9,10 @@ unique key ``u`` treats a row so:
 * otherwise, if ``u`` (all parts set) is already held, it is rejected;
 * otherwise it is inserted, and ``k`` and ``u`` become held.
 
-A row's fate depends only on earlier rows sharing its ``k`` or its ``u``. So
-the batch is settled in rounds: a row is *ready* once no undecided row with
-the same ``k`` precedes it and, unless its ``u`` is null or already held, no
-undecided row with valid references and the same ``u`` precedes it. Rows
-before a key's first row with valid references are rejected at once, since
-none of them can be stored. Ready rows never conflict with
-each other, so a round decides them all at once with a few joins. Rows whose
-key is held are decided immediately. Most batches settle in one or two
-rounds; each round is one query whose labelled rows are written once, so
-the next round and the caller read files and plans stay shallow. There is no cap on
-rounds: the loop ends when every row is decided, and the earliest undecided
-row is always ready, so it always ends.
+Most keys share their unique values with no other key. For them the first row with
+valid references is inserted, which one aggregate per key finds; its row
+number then marks the row itself, so a key with a third of all rows never
+gathers them in one task. The few keys that compete for a value are settled in rounds.
 """
 
 from __future__ import annotations
@@ -33,99 +25,77 @@ from pyspark.sql import functions as F
 INSERT, UPDATE, IGNORED, REJECTED = "insert", "update", "ignored", "rejected"
 
 
-def resolve_keys(rows: DataFrame, held_keys: DataFrame, held_unique: DataFrame, *, updatable: bool,
+def resolve_keys(rows: DataFrame, held_keys: DataFrame | None, held_unique: DataFrame | None, *, updatable: bool,
                  unique_label: str, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Label every row ``insert``, ``update``, ``ignored`` or ``rejected``.
 
     ``rows`` needs ``_row`` (unique id), ``_k``, ``_u`` (NULL when the unique
     key has a NULL part or the table has none), ``_seq`` (orderable, unique)
     and ``_refs_ok`` (references hold; only consulted for inserts).
-    ``held_keys`` (``_k``) and ``held_unique`` (``_u``) hold stored state.
-    Returns ``_row, _outcome, _reason``.
+    ``held_keys`` (``_k``) and ``held_unique`` (``_u``) hold stored state, if there is any.
+    ``checkpoint`` writes a frame and reads it back.
+    Returns ``_row, _outcome, _reason``; the reason ``ref`` stands for failed references.
     """
-    kept = IGNORED if not updatable else UPDATE
-    no_reason = F.lit(None).cast("string")
-    # Only stored keys and values the batch mentions matter; the semi-joins keep
-    # the per-batch work in proportion to the batch, not to all stored history
-    # (the batch's distinct keys are the small side Spark can broadcast).
-    batch_k = rows.select("_k").distinct()
-    batch_u = rows.where(F.col("_u").isNotNull()).select("_u").distinct()
-    base_k = held_keys.select("_k").join(batch_k, "_k", "left_semi").distinct()
-    base_u = held_unique.select("_u").where(F.col("_u").isNotNull()).join(batch_u, "_u", "left_semi").distinct()
-    if not unique_label:
-        return _resolve_keys_only(rows, base_k, kept, checkpoint)
-    inserted: list[DataFrame] = []
-    pending = rows.select("_row", "_k", "_u", "_seq", "_refs_ok")
+    kept = UPDATE if updatable else IGNORED
+    if held_keys is not None:
+        held_keys = checkpoint(rows.select("_k").distinct().join(held_keys, "_k", "left_semi"))
     decided = []
-    while True:
-        held_k = _union([base_k, *[d.select("_k") for d in inserted]])
-        held_u = _union([base_u, *[d.where(F.col("_u").isNotNull()).select("_u") for d in inserted]])
-        # Rows whose key is already held are settled regardless of order.
-        flagged = pending.join(held_k.withColumn("_kh", F.lit(True)), "_k", "left")
-        settled = flagged.where(F.col("_kh")).select(
-            "_row", "_k", "_u", "_seq", "_refs_ok", F.lit(kept).alias("_outcome"), no_reason.alias("_reason"))
-        open_rows = flagged.where(F.col("_kh").isNull()).drop("_kh")
-        # A key's rows before its first row with valid references are rejected
-        # now (none of them can be stored, so none holds the key or a value);
-        # that first valid row is the key's candidate for insertion.
-        first_k = (open_rows.groupBy("_k")
-                   .agg(F.min(F.when(F.col("_refs_ok"), F.col("_seq"))).alias("_fk")))
-        first_u = (open_rows.where(F.col("_u").isNotNull() & F.col("_refs_ok"))
-                   .groupBy("_u").agg(F.min("_seq").alias("_fu")))
-        marked = (open_rows.join(first_k, "_k", "inner")
-                  .join(first_u, "_u", "left")
-                  .join(held_u.withColumn("_uh", F.lit(True)), "_u", "left"))
-        early_bad = ~F.col("_refs_ok") & (F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk")))
-        candidate = F.col("_seq") == F.col("_fk")
-        ready = early_bad | (candidate & (
-            F.col("_u").isNull() | F.col("_uh").isNotNull() | (F.col("_seq") == F.col("_fu"))))
-        inserts = candidate & F.col("_refs_ok") & F.col("_uh").isNull() & ready
-        marked = marked.withColumns({"_ready": ready, "_ins": inserts})
-        new_k = marked.where("_ins").select("_k", F.lit(True).alias("_kn"))
-        new_u = marked.where(F.col("_ins") & F.col("_u").isNotNull()).select("_u", F.lit(True).alias("_un"))
-        # Rows not ready whose key an insert of this round now holds are settled
-        # (that insert is their key's earliest row); a key's candidate whose
-        # unique value an insert of this round took (the earliest row of that
-        # value) is rejected. Only the rest waits for the next round.
-        labelled = (marked.join(new_k, "_k", "left").join(new_u, "_u", "left").select(
-            "_row", "_k", "_u", "_seq", "_refs_ok",
-            F.when(F.col("_ready") & ~F.col("_refs_ok"), F.lit(REJECTED))
-             .when(F.col("_ready") & F.col("_uh").isNotNull(), F.lit(REJECTED))
-             .when(F.col("_ready"), F.lit(INSERT))
-             .when(F.col("_kn"), F.lit(kept))
-             .when(candidate & F.col("_un").isNotNull(), F.lit(REJECTED)).alias("_outcome"),
-            F.when(F.col("_ready") & ~F.col("_refs_ok"), F.lit("ref"))
-             .when(F.col("_ready") & F.col("_uh").isNotNull(), F.lit(f"unique:{unique_label}"))
-             .when(F.col("_kn").isNull() & candidate & F.col("_un").isNotNull(), F.lit(f"unique:{unique_label}"))
-             .alias("_reason")))
-        # One written table per round; the next round and the caller read it.
-        done = checkpoint(settled.unionByName(labelled))
-        decided.append(done.where(F.col("_outcome").isNotNull()).select("_row", "_outcome", "_reason"))
-        inserted.append(done.where(F.col("_outcome") == INSERT).select("_k", "_u"))
-        pending = done.where(F.col("_outcome").isNull()).select("_row", "_k", "_u", "_seq", "_refs_ok")
-        if pending.isEmpty():
-            break
-    return _union(decided)
-
+    if unique_label:
+        fresh = rows if held_keys is None else rows.join(held_keys, "_k", "left_anti")
+        claims = fresh.where(F.col("_refs_ok") & F.col("_u").isNotNull()).select("_k", "_u")
+        disputed = claims.groupBy("_u").agg(F.min("_k").alias("a"), F.max("_k").alias("b")).where("a != b").select("_u")
+        if held_unique is not None:
+            held_unique = checkpoint(claims.select("_u").distinct().join(held_unique, "_u", "left_semi"))
+            disputed = disputed.union(held_unique).distinct()
+        competing = checkpoint(claims.join(disputed, "_u", "left_semi").select("_k").distinct())
+        if not competing.isEmpty():
+            decided.append(_rounds(rows.join(competing, "_k", "left_semi"), held_unique, kept, unique_label, checkpoint))
+            rows = rows.join(competing, "_k", "left_anti")
+    fresh = rows if held_keys is None else rows.join(held_keys, "_k", "left_anti")
+    first = (fresh.where("_refs_ok").groupBy("_k")
+             .agg(F.min_by("_row", "_seq").alias("_row"), F.min("_seq").alias("_first")))
+    marks = first.select("_row", F.lit(INSERT).alias("_mark"))
+    if updatable:
+        # Before a key's first row with valid references, rows without are turned away.
+        early = fresh.where(~F.col("_refs_ok")).join(first.select("_k", "_first"), "_k", "left")
+        early = early.where(F.col("_first").isNull() | (F.col("_seq") < F.col("_first")))
+        marks = marks.union(early.select("_row", F.lit(REJECTED)))
+    outcome = F.coalesce("_mark", F.lit(kept))
+    decided.append(rows.select("_row").join(marks, "_row", "left").select(
+        "_row", outcome.alias("_outcome"), F.when(outcome == REJECTED, "ref").alias("_reason")))
+    return decided[0] if len(decided) == 1 else decided[0].union(decided[1])
 
-def _resolve_keys_only(rows: DataFrame, held_k: DataFrame, kept: str,
-                       checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Without another unique key one pass decides every row: per key, the rows
-    before its first row with valid references are rejected, that row is
-    inserted and every later row is settled as ignored or an update."""
-    flagged = rows.join(held_k.withColumn("_kh", F.lit(True)), "_k", "left")
-    first_k = flagged.groupBy("_k").agg(F.min(F.when(F.col("_refs_ok"), F.col("_seq"))).alias("_fk"))
-    marked = flagged.join(first_k, "_k", "inner")
-    outcome = (F.when(F.col("_kh").isNotNull(), F.lit(kept))
-               .when(F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk")), F.lit(REJECTED))
-               .when(F.col("_seq") == F.col("_fk"), F.lit(INSERT))
-               .otherwise(F.lit(kept)))
-    reason = F.when(F.col("_kh").isNull() & (F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk"))), F.lit("ref"))
-    return checkpoint(marked.select("_row", outcome.alias("_outcome"), reason.alias("_reason")))
 
+def _rounds(rows: DataFrame, held_u: DataFrame | None, kept: str, unique_label: str,
+            checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The outcomes of keys that compete for unique values; none of the keys is stored yet.
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    A key's candidate is its first open row with valid references. It is decided once no earlier open row claims the same
+    value: it is rejected if the value is held, and inserted otherwise. The earliest open row can always be decided,
+    so the rounds end.
+    """
+    held = rows.select("_u").limit(0) if held_u is None else held_u.select("_u")
+    open_rows, decided = checkpoint(rows.select("_row", "_k", "_u", "_seq", "_refs_ok")), []
+    while not open_rows.isEmpty():
+        first_k = open_rows.where("_refs_ok").groupBy("_k").agg(F.min("_seq").alias("_fk"))
+        first_u = open_rows.where(F.col("_refs_ok") & F.col("_u").isNotNull()).groupBy("_u").agg(F.min("_seq").alias("_fu"))
+        marked = (open_rows.join(first_k, "_k", "left").join(first_u, "_u", "left")
+                  .join(held.distinct().withColumn("_held", F.lit(True)), "_u", "left"))
+        taken = F.col("_held").isNotNull()
+        decides = (F.col("_seq") == F.col("_fk")) & (F.col("_u").isNull() | taken | (F.col("_seq") == F.col("_fu")))
+        early = ~F.col("_refs_ok") & (F.col("_fk").isNull() | (F.col("_seq") < F.col("_fk")))
+        marked = checkpoint(marked.select(
+            "_row", "_k", "_u", "_seq", "_refs_ok",
+            F.when(early | (decides & taken), REJECTED).when(decides, INSERT).alias("_outcome"),
+            F.when(early, "ref").when(decides & taken, f"unique:{unique_label}").alias("_reason")))
+        inserted = marked.where(F.col("_outcome") == INSERT)
+        held = held.union(inserted.where(F.col("_u").isNotNull()).select("_u"))
+        # The other rows of a key just inserted come later, so they are settled too.
+        rest = marked.where(F.col("_outcome").isNull()).join(inserted.select("_k", F.lit(True).alias("_in")), "_k", "left")
+        decided += [marked.where(F.col("_outcome").isNotNull()).select("_row", "_outcome", "_reason"),
+                    rest.where("_in").select("_row", F.lit(kept).alias("_outcome"), F.lit(None).cast("string").alias("_reason"))]
+        open_rows = checkpoint(rest.where(F.col("_in").isNull()).drop("_in", "_outcome", "_reason"))
+    out = decided[0]
+    for more in decided[1:]:
+        out = out.union(more)
     return out

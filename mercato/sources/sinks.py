@@ -112,7 +112,7 @@ def ensure_tables(spark: SparkSession, target, specs: Iterable[TableSpec]) -> Da
     counts = [read_table(spark, target, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), F.lit(flag).alias("created"), "row_count")
               for name, flag in created.items()]
-    out = spark.createDataFrame([], "table_name string, row_count bigint")
+    out = spark.createDataFrame([], "table_name string, created boolean, row_count bigint")
     for c in counts:
         out = out.unionByName(c)
     return out
