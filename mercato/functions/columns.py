@@ -88,13 +88,13 @@ def derive_sku(products: DataFrame, categories: DataFrame, taken: DataFrame | No
     return unique_skus(coded, taken).select("product_id", "sku")
 
 
-def unique_skus(coded: DataFrame, taken: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def unique_skus(coded: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Redraw derived codes until none repeats another or a ``taken`` code.
 
     ``coded`` holds ``product_id, _prefix, _salt, sku``. A taken code always
     keeps its value; among derived codes the smallest product id keeps it.
     """
-    for _ in range(max_rounds):
+    while True:
         # Each round reads the last one; its checkpoint cuts the lineage.
         pool = coded.where(F.col("sku").isNotNull()).select("sku", "product_id", F.lit(1).alias("_derived"))
         if taken is not None:
@@ -113,7 +113,6 @@ def unique_skus(coded: DataFrame, taken: DataFrame | None = None, max_rounds: in
                                                                       sku_digits(F.col("product_id"), F.col("_salt"))))
                              .otherwise(F.col("sku")))
                  .drop("_redraw").checkpoint())
-    raise RuntimeError("stock codes still collide; widen the digit count")
 
 
 # ------------------------------------------------------------------- pricing bands
@@ -213,11 +212,31 @@ def activity_end(start: Column, minutes: Column | None = None, days: Column | No
     return F.timestamp_add("DAY", days, start)
 
 
-def campaign_tag(channel: Column, slug: Column, ts: Column, mediums: Sequence[str] = ("cpc", "email"),
-                 medium: Column | None = None) -> Column:
-    """``<channel>_<slug>_<yyyyMM>`` for paid search and email traffic, else NULL."""
-    m = medium if medium is not None else channel
-    return F.when(m.isin(*mediums), F.concat_ws("_", channel, slug, F.date_format(ts, "yyyyMM")))
+#: The channels whose sessions carry a campaign tag, by marketing medium.
+CHANNELS = {"cpc": "paid_search", "email": "email"}
+
+
+def campaign_tag(channel: Column, slug: Column, ts: Column) -> Column:
+    """``<channel>_<slug>_<yyyyMM>`` for paid search and email, NULL for other channels or if a part is null."""
+    tag = F.concat(channel, F.lit("_"), slug, F.lit("_"), F.date_format(ts, "yyyyMM"))
+    return F.when(channel.isin(*CHANNELS.values()), tag)
+
+
+def campaign_tags(sessions: DataFrame) -> DataFrame:
+    """Per session the tag that its channel, campaign name and month make, and whether its campaign follows that rule.
+
+    The campaign name is the text between a leading channel and the next underscore. A session of another channel
+    should carry no campaign.
+    """
+    campaign = F.col("utm_campaign")
+    medium = F.create_map(*[F.lit(x) for pair in CHANNELS.items() for x in pair])
+    channel = F.try_element_at(medium, F.col("utm_medium"))
+    slug = F.when(campaign.startswith(F.concat(channel, F.lit("_"))),
+                  F.nullif(F.split_part(F.substr(campaign, F.length(channel) + 2), F.lit("_"), F.lit(1)), F.lit("")))
+    expected = campaign_tag(channel, slug, F.col("timestamp_start"))
+    return sessions.select("session_id", expected.alias("expected_tag"),
+                           F.when(channel.isNotNull(), F.coalesce(campaign == expected, F.lit(False)))
+                           .otherwise(campaign.isNull()).alias("tag_ok"))
 
 
 def view_duration(seconds: Column) -> Column:
@@ -225,6 +244,12 @@ def view_duration(seconds: Column) -> Column:
     return F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
+def duration_seconds(interval: Column) -> Column:
+    """A day-to-second interval to whole seconds; the inverse of :func:`view_duration`."""
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(part), interval) * n for part, n in parts.items()), F.lit(0)).cast("bigint")
+
+
 # ------------------------------------------------------------- category documents
 
 
@@ -283,6 +308,19 @@ SELECT product_id, rule_key,
 FROM r
 """
 
+CAMPAIGN_TAGS_SQL = f"""
+WITH s AS ({stored_sql("sessions", "session_id", ("session_id",))}),
+c AS (SELECT *, CASE utm_medium WHEN 'cpc' THEN 'paid_search' WHEN 'email' THEN 'email' END AS channel FROM s),
+t AS (SELECT session_id, utm_campaign, channel,
+             CASE WHEN starts_with(utm_campaign, channel || '_')
+                  THEN channel || '_' || nullif(split_part(substr(utm_campaign, length(channel) + 2), '_', 1), '')
+                       || '_' || strftime(timestamp_start, '%Y%m') END AS expected_tag FROM c)
+SELECT session_id, expected_tag,
+       CASE WHEN channel IS NULL THEN utm_campaign IS NULL
+            ELSE coalesce(utm_campaign = expected_tag, false) END AS tag_ok
+FROM t
+"""
+
 USER_ACTIVITY_SQL = """
 SELECT user_id,
        CAST(trunc((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(registration_date)) / 86400000000) AS INTEGER)

@@ -8,20 +8,25 @@ operators with the shop's standard parameters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as cols
-from mercato.model import CATALOGUE, ORDERS, SESSIONS
+from mercato.functions.ids import lower_ids, trimmed
+from mercato.model import ARRIVAL, CATALOGUE, ORDERS, SESSIONS, TABLES
 from mercato.operators import events
-from mercato.operators.merge import first_arrivals, insert_if_absent
-from mercato.plans import audits, kpis, loads, profiles, reports, selections
+from mercato.operators.merge import current_rows, first_arrivals, insert_if_absent
+from mercato.plans import (audits, customers, history, kpis, loads, profiles, recommendations, reports, sales, selections,
+                           support)
 from mercato.plans import snapshot as snap
-from mercato.session import checkpoint_root
+from mercato.session import checkpoint_root, work_folder
 from mercato.sources import sinks
-from mercato.sources.tables import read_table
-from mercato.session import work_folder
+from mercato.sources.tables import read_table, table_path
+from mercato.sources.topics import JsonTopics
 from mercato.streaming import ingest as stream_ingest
+from mercato.streaming import replay
 
 # Parameters of the standard reports.
 GROWTH_CUTOFF = "2024-04-01 00:00:00"
@@ -174,20 +179,13 @@ def completed_orders(spark: SparkSession, root: str) -> DataFrame:
                                        _t(spark, root, "users"))
 
 
-def first_ticket_versions(messages: DataFrame) -> DataFrame:
-    """Support tickets as first sent: per lower-cased ticket id of a JSON-object
-    message, its first arrival; no other validation."""
-    v = F.try_parse_json(F.col("value"))
-    t = (messages.where(F.col("topic") == "support_tickets")
-         .where(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
-         .select(F.lower(F.try_variant_get(v, "$.ticket_id", "string")).alias("ticket_id"),
-                 F.try_variant_get(v, "$.status", "string").alias("status"),
-                 "received_at", "topic_partition", "topic_offset"))
-    return first_arrivals(t, "ticket_id")
+def _tickets(spark: SparkSession, root: str, **fields: str) -> DataFrame:
+    """Support tickets as first sent, with the given fields (name to kind)."""
+    return support.first_versions(_t(spark, root, "topic_messages"), "support_tickets", "ticket_id", fields)
 
 
 def open_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return selections.open_tickets(first_ticket_versions(_t(spark, root, "topic_messages")))
+    return selections.open_tickets(_tickets(spark, root, status="string"))
 
 
 def existing_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -330,6 +328,21 @@ def ingest_wishlists(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "wishlists")
 
 
+def ingest_users_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups streamed into the users table beside the users loaded in bulk."""
+    return _ingest(spark, root, "users")
+
+
+def replay_topics_as_json(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the typed captures as JSON messages, ingest those, and return the stored rows in the same form."""
+    ctx = stream_ingest.IngestContext(spark, root, work_folder(spark, "ingest"))
+    topics = JsonTopics(work_folder(spark, "topics"))
+    for table in replay.TYPED_TOPICS:
+        replay.publish_capture(ctx, table, topics)
+    stream_ingest.ingest(ctx, topics, replay.TYPED_TOPICS)
+    return reduce(DataFrame.unionByName, [replay.stored_messages(ctx, table) for table in replay.TYPED_TOPICS])
+
+
 def _backfill(spark: SparkSession, root: str) -> stream_ingest.IngestContext:
     ctx = stream_ingest.IngestContext(spark, root, work_folder(spark, "backfill"))
     stream_ingest.ingest(ctx, root, stream_ingest.INGEST_ORDER)
@@ -380,7 +393,7 @@ def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     users = _t(spark, root, "users")
     return audits.audit_unique_keys([
         ("users", "email", users, ["email"]),
-        ("users", "lower(trim(email))", users, [F.lower(F.trim(F.col("email")))]),
+        ("users", "lower(trim(email))", users, [F.lower(trimmed("email"))]),
         ("products", "sku", _t(spark, root, "products"), ["sku"]),
         ("sessions", "user_id,timestamp_start",
          snap.stored_sessions(_t(spark, root, "sessions"), True, ("user_id", "timestamp_start")),
@@ -399,8 +412,6 @@ def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def _lowered_catalogue(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Stored tables with ids lower-cased: static tables as they are, captures reduced."""
-    from mercato.functions.ids import lower_ids
-    from mercato.model import TABLES
     static = {t: lower_ids(_t(spark, root, t), TABLES[t].id_columns)
               for t in ("product_categories", "products", "users", "user_demographics", "user_addresses")}
     return {
@@ -420,9 +431,9 @@ def audit_references(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def _report(spark: SparkSession, root: str, cadence: str) -> DataFrame:
+def _report(spark: SparkSession, root: str, cadence: str, ratings: DataFrame | None = None) -> DataFrame:
     tables = {t: _t(spark, root, t) for t in reports.CADENCE_INPUTS[cadence]}
-    return reports.run_reports(spark, tables, cadence, work_folder(spark, "reports"), cutoff=GROWTH_CUTOFF)
+    return reports.run_reports(spark, tables, cadence, work_folder(spark, "reports"), cutoff=GROWTH_CUTOFF, ratings=ratings)
 
 
 def daily_kpi_report(spark: SparkSession, root: str) -> DataFrame:
@@ -430,7 +441,7 @@ def daily_kpi_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_kpi_report(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root, "weekly")
+    return _report(spark, root, "weekly", ratings=_t(spark, root, "ratings"))
 
 
 def monthly_kpi_report(spark: SparkSession, root: str) -> DataFrame:
@@ -496,3 +507,81 @@ def abandonment_by_device(spark: SparkSession, root: str) -> DataFrame:
     return kpis.abandonment_by_device(
         snap.current_carts(_t(spark, root, "cart_events"), True, ("session_id", "status")),
         snap.stored_sessions(_t(spark, root, "sessions"), True, ("device_type",)))
+
+
+def customer_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.customer_reviews(_t(spark, root, "ratings"))
+
+
+def campaign_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored session's campaign tag as the naming rule makes it, and whether its campaign follows the rule."""
+    return cols.campaign_tags(snap.stored_sessions(_t(spark, root, "sessions"), True,
+                                                   ("utm_medium", "utm_campaign", "timestamp_start")))
+
+
+def _ids(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A static table with its ids in lower case."""
+    return lower_ids(_t(spark, root, table), TABLES[table].id_columns)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For each viewed product the five active products most often viewed in the same sessions."""
+    views = snap.stored_views(_t(spark, root, "product_views"), True, ("session_id", "product_id"))
+    return recommendations.product_recommendations(views, _ids(spark, root, "products"))
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_history(_t(spark, root, "order_events")).select(*history.HISTORY)
+
+
+def support_performance(spark: SparkSession, root: str) -> DataFrame:
+    tickets = _tickets(spark, root, issue_type="string", priority="string", created_at="ts", resolved_at="ts", satisfaction_score="double")
+    messages = support.first_versions(_t(spark, root, "topic_messages"), "ticket_messages", "message_id",
+                                      {"ticket_id": "id", "sender_type": "string", "created_at": "ts"})
+    return support.support_performance(tickets, messages)
+
+
+def _first_orders(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Orders as first sent."""
+    return snap.stored(_t(spark, root, "order_events"), ORDERS, True, columns)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention(_first_orders(spark, root, "user_id", "created_at"))
+
+
+def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per customer, written as a table that replaces the old one."""
+    profiled = customers.customer_profiles(
+        _t(spark, root, "users"), snap.stored_sessions(_t(spark, root, "sessions"), True, ("user_id", "timestamp_start")),
+        snap.stored_views(_t(spark, root, "product_views"), True, ("session_id",)),
+        _first_orders(spark, root, "user_id", "created_at"),
+        snap.stored_order_items(_t(spark, root, "order_items"), True, ("order_id", "product_id", *REVENUE)),
+        _ids(spark, root, "products"), _tickets(spark, root, user_id="id"))
+    target = work_folder(spark, "profiles")
+    sinks.write_table(profiled, target, "customer_profiles")
+    return read_table(spark, target, "customer_profiles")
+
+
+def _first_carts(spark: SparkSession, root: str) -> DataFrame:
+    """The session of each cart, as first sent."""
+    return snap.stored(_t(spark, root, "cart_events"), TABLES["carts"], True, ("session_id",))
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    return sales.campaign_performance(
+        snap.stored_sessions(_t(spark, root, "sessions"), True, ("utm_medium", "utm_campaign")), _first_carts(spark, root),
+        _first_orders(spark, root, "cart_id"), snap.stored_order_items(_t(spark, root, "order_items"), True, ("order_id", *REVENUE)))
+
+
+def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboards' sales table, written by year and month, as it was written."""
+    orders = _t(spark, root, "order_events").select("order_id", "user_id", "cart_id", "status", "payment_method", *ARRIVAL)
+    fact = sales.sales_fact(
+        snap.stored_order_items(_t(spark, root, "order_items"), True, ("order_id", "product_id", *REVENUE, "created_at")),
+        current_rows(lower_ids(orders, ORDERS.id_columns), "order_id", ("status",)), _first_carts(spark, root),
+        snap.stored_sessions(_t(spark, root, "sessions"), True, ("device_type", "utm_medium", "utm_campaign")),
+        _ids(spark, root, "products"), _ids(spark, root, "product_categories"))
+    path = table_path(work_folder(spark, "sales"), "sales_fact")
+    sinks.write_months(fact, path)
+    return spark.read.schema(fact.schema).parquet(path)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.ids import trimmed
 from mercato.plans.snapshot import CART_IDS, CART_MUTABLE, ORDER_IDS, ORDER_MUTABLE, current_sql, stored_sql
 
 
@@ -31,7 +32,7 @@ def _pct(num, den):
 
 
 def _norm_status(col: str = "status"):
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(trimmed(col))
 
 
 def total_revenue(order_items: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def top_selling_products(order_items: DataFrame, products: DataFrame, n: int | N
 
     Ties break by product id, so ``n`` cuts the ranking exactly.
     """
-    ranked = (units_sold(order_items).join(products, "product_id", "inner")
+    ranked = (units_sold(order_items).withColumnRenamed("product_id", "_sold")
+              .join(products, F.col("_sold") == F.lower("product_id"), "inner")
               .select("product_id", "total_sales", *[c for c in products.columns if c != "product_id"])
               .orderBy(F.col("total_sales").desc_nulls_last(), F.col("product_id").asc()))
     return ranked.limit(n) if n is not None else ranked
@@ -128,13 +130,14 @@ def sales_by_category(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per direct category of the matched products (no roll-up)."""
     per_product = (order_items.where(F.col("product_id").isNotNull())
                    .groupBy("product_id").agg(F.sum(_revenue()).alias("revenue")))
-    return (per_product.join(products.select("product_id", "category_id"), "product_id", "inner")
+    known = products.select(F.lower("product_id").alias("product_id"), F.lower("category_id").alias("category_id"))
+    return (per_product.join(known, "product_id", "inner")
             .groupBy("category_id").agg(F.sum("revenue").cast("decimal(31,2)").alias("total_revenue")))
 
 
 def customer_reviews(ratings: DataFrame) -> DataFrame:
-    """Per product: sum, non-null count and mean of the ratings."""
-    return (ratings.groupBy("product_id")
+    """Per product, by lower-cased id: sum, non-null count and mean of the ratings."""
+    return (ratings.groupBy(F.lower("product_id").alias("product_id"))
             .agg(F.sum("rating").alias("total_ratings"), F.count("rating").alias("num_ratings"))
             .withColumn("average_rating",
                         F.try_divide(F.col("total_ratings").cast("double"), F.col("num_ratings").cast("double"))))
@@ -216,6 +219,11 @@ _CARTS_LOWER = current_sql("cart_events", "cart_id", CART_MUTABLE, CART_IDS)
 _CI_LOWER = stored_sql("cart_items", "cart_item_id", ("cart_item_id", "cart_id", "product_id"))
 _PV_LOWER = stored_sql("product_views", "view_id", ("view_id", "session_id", "product_id"))
 
+CUSTOMER_REVIEWS_SQL = """
+SELECT lower(product_id) AS product_id, CAST(sum(rating) AS BIGINT) AS total_ratings, count(rating) AS num_ratings,
+       avg(rating) AS average_rating FROM ratings GROUP BY 1
+"""
+
 TOTAL_REVENUE_SQL = f"""
 WITH oi AS ({_OI})
 SELECT sum(unit_price * quantity) AS total_revenue FROM oi

@@ -21,7 +21,7 @@ from mercato.sources.sinks import write_report
 
 # Time column of each fact table, used by the report window.
 WINDOW_COLUMNS = {"order_items": "created_at", "order_events": "created_at",
-                  "cart_items": "added_timestamp", "product_views": "view_timestamp"}
+                  "cart_items": "added_timestamp", "product_views": "view_timestamp", "ratings": "created_at"}
 
 CADENCE_INPUTS = {
     "daily": ("order_items", "order_events", "cart_items", "cart_events", "products", "product_views"),
@@ -77,7 +77,7 @@ def weekly_kpis(f: _Facts, ratings: DataFrame | None = None) -> dict[str, DataFr
         "payment_method_usage": kpis.payment_method_usage(f.orders(False)),
     }
     if ratings is not None:
-        out["customer_reviews"] = kpis.customer_reviews(ratings)
+        out["customer_reviews"] = kpis.customer_reviews(snap.in_window(ratings, WINDOW_COLUMNS["ratings"], f.start, f.end))
     return out
 
 

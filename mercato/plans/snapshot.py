@@ -78,6 +78,10 @@ def in_window(df: DataFrame, ts_col: str, start=None, end=None) -> DataFrame:
     return df
 
 
+#: The white space that status texts are trimmed of, in DuckDB.
+WHITE_SPACE_SQL = "concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))"
+
+
 # DuckDB text of the same reductions, used as common table expressions by the
 # reference SQL of the reports.
 def stored_sql(table: str, key: str, lower: tuple[str, ...] = ()) -> str:

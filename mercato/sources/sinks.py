@@ -47,18 +47,24 @@ def ensure_table(spark: SparkSession, target, spec: TableSpec) -> bool:
     return True
 
 
+def write_months(df: DataFrame, path: str, year: str = "year", month: str = "month") -> None:
+    """Write ``df`` split into folders of its year and month columns, replacing only the months it holds.
+
+    Spark joins a small month's rows into one file and splits a large month, whatever the number of tasks.
+    """
+    (df.hint("rebalance", year, month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(year, month).parquet(path))
+
+
 def write_partitioned(df: DataFrame, path: str, ts_col: str) -> DataFrame:
-    """Write ``df`` split into ``year=YYYY/month=M`` folders of ``ts_col``.
+    """Write ``df`` split into ``year=YYYY/month=M`` folders of ``ts_col`` (see :func:`write_months`).
 
-    Only the partitions present in ``df`` are replaced (dynamic overwrite);
-    rows with a null time go to the null partition. Returns the rows written
-    per partition.
+    Rows with a null time go to the null partition. Returns the rows written per partition.
     """
     parts = df.withColumns({"year": F.year(ts_col), "month": F.month(ts_col)})
     held = parts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (held.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(path))
+        write_months(held, path)
         counts = held.groupBy("year", "month").agg(F.count(F.lit(1)).alias("orders")).collect()
     finally:
         held.unpersist()

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from mercato.model import TABLES
 from mercato.streaming import ingest as si
 from tests.captures import uid, write_rows
 
@@ -33,19 +34,19 @@ class Shop:
         self.offsets: dict[str, int] = {}
         users = [{"user_id": U1, "email": "one@example.test", "password_hash": "0" * 64},
                  {"user_id": U2, "email": "two@example.test", "password_hash": "1" * 64}]
-        pq.write_table(pa.Table.from_pylist(users), f"{self.root}/users.parquet")
+        write_rows(f"{self.root}/users.parquet", users, TABLES["users"].schema())
         pq.write_table(pa.Table.from_pylist([{"product_id": P1}]), f"{self.root}/products.parquet")
         pq.write_table(pa.Table.from_pylist([{"address_id": A1, "user_id": U1}]),
                        f"{self.root}/user_addresses.parquet")
 
-    def send(self, table: str, rows: list[dict], part: int = 0) -> None:
-        """Deliver rows as a capture file, giving each the next offset and a later arrival."""
+    def send(self, table: str, rows: list[dict], part: int = 0, again: int | None = None) -> None:
+        """Deliver rows as a capture file, giving each the next offset and a later arrival, or those of message ``again``."""
         rule = si.RULES[table]
         schema = si.capture_schema(rule)
         out = []
         for r in rows:
-            n = self.offsets.get(rule.capture, 0)
-            self.offsets[rule.capture] = n + 1
+            n = self.offsets.get(rule.capture, 0) if again is None else again
+            self.offsets[rule.capture] = max(n + 1, self.offsets.get(rule.capture, 0))
             base = {"topic_partition": 0, "topic_offset": n, "received_at": at(n)}
             if rule.json:
                 base.update(topic=rule.topic, value=r if isinstance(r, str) else json.dumps(r))
@@ -269,3 +270,73 @@ def test_stop_and_resume_equals_one_run(spark, data_root, scratch):
     got = {(r.topic_partition, r.topic_offset): r.outcome for r in si.outcomes(ctx, "sessions").collect()}
     want = {(r.topic_partition, r.topic_offset): r.outcome for r in si.outcomes(whole, "sessions").collect()}
     assert got == want
+
+
+def state(shop, table):
+    """The stored rows and the outcome of every message."""
+    return (sorted(map(repr, si.stored_table(shop.ctx, table).collect())), sorted(map(repr, si.outcomes(shop.ctx, table).collect())))
+
+
+def test_an_old_message_delivered_again_later_changes_nothing(shop):
+    old_cart, old_order, orphan = cart(1, "active", 1), order(1, "pending", "10.00", "1.00", 0), item(1, uid(1, "d"), 0)
+    shop.send("carts", [old_cart, cart(1, "completed", 2)])
+    shop.send("order_items", [orphan])
+    for table in ("carts", "order_items"):
+        shop.run(table)
+    shop.send("orders", [old_order, order(1, "completed", "12.00", "1.00", 0)])
+    shop.run("orders")
+    before = {t: state(shop, t) for t in ("carts", "orders", "order_items")}
+    for table, row in (("carts", old_cart), ("orders", old_order), ("order_items", orphan)):
+        shop.send(table, [row, row], part=2, again=0)
+        shop.run(table)
+    assert {t: state(shop, t) for t in before} == before
+    assert shop.stored("carts")[uid(1, "e")]["status"] == "completed"
+    assert shop.outcomes("order_items") == ["rejected"]  # its order came later; a new message could be stored
+
+
+def test_rejected_references_are_named(shop):
+    shop.send("carts", [cart(1, "active", 1, user_id=uid(9, "a"), session_id=uid(9, "f"))])
+    shop.run("carts")
+    assert si.quarantined(shop.ctx, "carts").first().reasons == ["ref:session_id", "ref:user_id"]
+
+
+def test_keys_competing_for_a_value_across_batches(shop):
+    shop.send("sessions", [session(1, minute=0), session(2, minute=0), session(2, minute=1), session(3, minute=1)])
+    shop.run("sessions")
+    assert shop.outcomes("sessions") == ["insert", "rejected", "insert", "rejected"]
+    shop.send("sessions", [session(4, minute=1), session(4, minute=2), session(1, minute=2), session(5, minute=2)], part=2)
+    shop.run("sessions")
+    assert shop.outcomes("sessions")[4:] == ["rejected", "insert", "ignored", "rejected"]
+
+
+def test_ingest_can_fail_on_the_first_rejected_message(shop):
+    shop.send("sessions", [session(1), session(2, minute=1, ip_address="nowhere")])
+    ctx = si.IngestContext(shop.spark, shop.root, os.path.join(shop.root, "_strict"), on_error="fail")
+    with pytest.raises(Exception, match="ip:ip_address"):
+        si.run_topic(ctx, shop.root, "sessions")
+    assert si.stored_table(ctx, "sessions").count() == 0
+
+
+def sign_up(n: int, **kw):
+    return {"user_id": uid(n, "a"), "email": f"new{n}@example.test", "password_hash": "2" * 64, "first_name": "Ada", "last_name": None,
+            "registration_date": "2024-03-01T12:00:00", "last_login": None, "is_active": True, "preferences": '{"theme": "dark"}',
+            "created_at": "2024-03-01 12:00:00.5", "updated_at": None, **kw}
+
+
+def test_sign_ups_join_the_loaded_users(shop):
+    shop.send("users", [
+        sign_up(3), sign_up(3, last_name="Other"), sign_up(1, email="other@example.test"), sign_up(4, email="two@example.test"),
+        sign_up(5, email="Two@example.test"), sign_up(6, is_active="yes"), sign_up(7, email=None), sign_up(8, preferences="{dark"),
+        sign_up(9, first_name="x" * 51)])
+    shop.run("users")
+    stored = shop.stored("users")
+    assert set(stored) == {U1, U2, uid(3, "a"), uid(5, "a")}
+    assert (stored[U1]["email"], stored[uid(3, "a")]["last_name"], stored[uid(3, "a")]["is_active"]) == ("one@example.test", None, True)
+    assert shop.outcomes("users") == ["insert", "ignored", "ignored", "rejected", "insert", "rejected", "rejected", "rejected", "rejected"]
+    reasons = {r.topic_offset: r.reasons for r in si.quarantined(shop.ctx, "users").collect()}
+    assert reasons == {3: ["unique:email"], 5: ["type:is_active"], 6: ["null:email"], 7: ["json:preferences"], 8: ["width:first_name"]}
+    before = state(shop, "users")
+    shop.send("users", [sign_up(3)], part=2, again=0)
+    shop.send("users", [sign_up(3, first_name="Late")], part=3)
+    shop.run("users")
+    assert state(shop, "users")[0] == before[0]
