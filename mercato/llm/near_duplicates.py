@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.ordering import stored
@@ -90,34 +90,55 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 def word_hashes(text: Column) -> Column:
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    return F.transform(words, lambda w: F.shiftright(F.xxhash64(w), 32).cast("int"))
 
 
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each text and band a bucket, and 32 bits of two registers more, by which the bucket can be split twice."""
+    further = (np.arange(BANDS) * ROWS + ROWS + 1) % (BANDS * ROWS)
     for batch in batches:
+        batch = batch.drop_duplicates("key")
         for at in range(0, len(batch), 256):  # bounds the arrays that arrivals need
             part = batch.iloc[at:at + 256]
             texts = [shingles(w) for w in part["words"]]
             full = np.array([len(s) > 0 for s, _ in texts], bool)
-            won = signatures([t for t, f in zip(texts, full) if f], BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            registers = signatures([t for t, f in zip(texts, full) if f], BANDS * ROWS)
+            won = registers.reshape(-1, BANDS, ROWS)
             bucket = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), won.shape[:2])
             for row in range(ROWS):
                 bucket = _mixed(bucket + _ODD) + won[:, :, row]
-            yield pd.DataFrame({"bucket": _mixed(bucket).ravel().view(np.int64),
-                                "key": np.repeat(part["key"].to_numpy()[full], BANDS)})
+            split = (registers[:, further] >> np.uint64(48) << np.uint64(16)) + (registers[:, (further + 7) % (BANDS * ROWS)] >> np.uint64(48))
+            yield pd.DataFrame({"bucket": _mixed(bucket).ravel().view(np.int64), "key": np.repeat(part["key"].to_numpy()[full], BANDS),
+                                "split": split.astype(np.uint32).view(np.int32).ravel()})
+
+
+def _pairs(texts: DataFrame) -> DataFrame:
+    """(pivot, key) for every text and the pivots of its buckets; each pair once."""
+    hashed = texts.select("key", word_hashes(F.col("text")).alias("words"))
+    placed = stored(hashed.mapInPandas(_bands, "bucket long, key long, split int").distinct(), "buckets")
+    sizes = stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
+    shared = stored(placed.join(sizes, "bucket"), "shared")
+    weight = stored(shared.groupBy("key").agg(F.sum("n").alias("weight")), "weights")
+    parts = F.array(F.col("bucket"), F.xxhash64("bucket", F.shiftright("split", 16)), F.xxhash64("bucket", "split"))
+    places = stored(shared.join(weight, "key").select(F.explode(parts).alias("bucket"), "key", "weight"), "places")
+    pivots = (places.groupBy("bucket").agg(F.max(F.struct("weight", "key")).alias("most"), F.count("*").alias("n"))
+              .where("n > 1").select("bucket", F.col("most.key").alias("pivot")))
+    met = places.join(stored(pivots, "pivots"), "bucket").where("key != pivot")
+    return stored(met.select(F.least("pivot", "key").alias("pivot"), F.greatest("pivot", "key").alias("key")).distinct(), "pairs")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (pivot, key) whose texts are similar enough."""
+    """Those of ``pairs`` (pivot, key) whose texts are similar enough; the texts meet as lists of word hashes."""
     @F.pandas_udf("double")
     def compared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([probability_jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
-    wanted = pairs.select(F.explode(F.array("pivot", "key")).alias("key")).distinct()
-    found = stored(texts.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "candidates")
-    both = (pairs.join(found.withColumnRenamed("text", "b"), "key")
-            .join(found.select(F.col("key").alias("pivot"), F.col("text").alias("a")), "pivot"))
-    return both.where(compared(word_hashes(F.col("a")), word_hashes(F.col("b"))) >= similarity - 1e-9).select("pivot", "key")
+    wanted = stored(pairs.select(F.explode(F.array("pivot", "key")).alias("key")).distinct(), "wanted")
+    found = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    found = stored(found.select("key", word_hashes(F.col("text")).alias("words")), "candidates")
+    both = (pairs.join(found.withColumnRenamed("words", "b"), "key")
+            .join(found.select(F.col("key").alias("pivot"), F.col("words").alias("a")), "pivot"))
+    return both.where(compared("a", "b") >= similarity - 1e-9).select("pivot", "key")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -142,49 +163,19 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(key, label) for each text of ``texts`` (key, text) that is similar to one with a smaller key.
-
-    In each bucket one text, the pivot, is compared with all others. Those found
-    similar are of one class and need no further comparison among themselves. If a bucket still
-    holds several classes, its smallest classes send new pivots, twice as many each round, until every two
-    texts of a bucket have been compared or are of one class.
-    """
-    hashed = texts.select("key", word_hashes(F.col("text")).alias("words"))
-    open_ = stored(hashed.mapInPandas(_bands, "bucket long, key long").distinct(), "buckets")
-    pivots = open_.groupBy("bucket").agg(F.min("key").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pivots = stored(pivots.withColumn("label", F.col("pivot")), "pivots")
-    open_ = open_.withColumn("label", F.col("key"))
-    links, width = None, 1
-    while True:
-        sent = pivots.withColumnRenamed("label", "from")
-        pairs = stored(open_.join(sent, "bucket").where("label != from")
-                       .select(F.least("pivot", "key").alias("pivot"), F.greatest("pivot", "key").alias("key")).distinct(), "pairs")
-        new = _similar(pairs, texts, similarity)
-        labels = components(new if links is None else links.union(new.toDF("key", "label")))
-        links, width = labels, width * 2
-        used = pivots.select("bucket", F.col("pivot").alias("key"))
-        left = open_.join(pivots.select("bucket").distinct(), "bucket", "left_semi").drop("label")
-        left = left.join(used, ["bucket", "key"], "left_anti").join(labels, "key", "left")
-        open_ = stored(left.select("bucket", "key", F.coalesce("label", "key").alias("label")), "buckets")
-        classes = open_.groupBy("bucket", "label").agg(F.min("key").alias("pivot"), F.count("*").alias("n"))
-        mixed = classes.groupBy("bucket").agg(F.count("*").alias("classes")).where("classes > 1").select("bucket")
-        small = Window.partitionBy("bucket").orderBy("n", "pivot")
-        pivots = stored(classes.join(mixed, "bucket").withColumn("at", F.row_number().over(small))
-                        .where(F.col("at") <= width).select("bucket", "pivot", "label"), "pivots")
-        if pivots.isEmpty():
-            return labels
+    """(key, label) for each text of ``texts`` (key, text) that is linked to one with a smaller key."""
+    return components(_similar(_pairs(texts), texts, similarity))
 
 
 def _classed(docs: DataFrame, similarity: float) -> DataFrame:
-    """``docs`` with ``class_id`` and ``_label``, which names the class even if none of its documents has a doc_id."""
-    docs = docs.drop("class_id")
+    """``docs`` with ``_class``, the smallest doc_id of its class, and ``_label``, which names a class even if it has no doc_id."""
     text = F.coalesce("text", F.lit(""))
     labels = text_classes(docs.select(F.xxhash64(text).alias("key"), text.alias("text")), similarity)
     labels = labels.select(F.col("key").alias("_key"), F.col("label").alias("_label"))
     keys = docs.select("doc_id", F.xxhash64(text).alias("_key")).groupBy("_key").agg(F.min("doc_id").alias("_least"))
     classed = keys.join(labels, "_key", "left").withColumn("_label", F.coalesce("_label", "_key"))
-    least = classed.groupBy("_label").agg(F.min("_least").alias("class_id"))
-    classed = stored(classed.join(least, "_label").select("_key", "class_id", "_label"), "classes")
+    least = classed.groupBy("_label").agg(F.min("_least").alias("_class"))
+    classed = stored(classed.join(least, "_label").select("_key", "_class", "_label"), "classes")
     return docs.withColumn("_key", F.xxhash64(text)).join(classed, "_key").drop("_key")
 
 
@@ -195,7 +186,7 @@ def with_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     don't count. A null text is an empty one, and texts without words are alike only if equal. A class whose doc_ids
     are all null has a null class_id. Texts are told apart by 64-bit hashes. A column named class_id is replaced.
     """
-    return _classed(docs, similarity).drop("_label")
+    return _classed(docs.drop("class_id"), similarity).withColumnRenamed("_class", "class_id").drop("_label")
 
 
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -203,8 +194,8 @@ def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Of a class's rows that share this doc_id, or of all its rows if none has a doc_id, any one stays.
     """
-    first = _classed(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return first.dropDuplicates(["_label"]).select(*docs.columns)
+    first = _classed(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("_class")))
+    return first.dropDuplicates(["_label"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.session import work_folder
+from mercato.sources.tables import remove_folder
 
 _WITHIN = (1 << 33) - 1
+#: Folders of intermediate results that this process wrote, oldest first.
+_written: list[str] = []
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -17,10 +23,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     joins a plain scan, whose hot keys adaptive execution can split.
     """
     folder = work_folder(df.sparkSession, purpose)
+    _written.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def stored_folders(folders: list[str]) -> Iterator[None]:
+    """Adds to ``folders`` what :func:`stored` writes meanwhile, for :func:`discard`."""
+    start = len(_written)
+    yield
+    folders += _written[start:]
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Delete intermediate results that no frame reads any more."""
+    while folders:
+        remove_folder(spark, folders.pop())
+
+
 def column_hash(df: DataFrame) -> Column:
     """A hash of all of a row's columns; rows that are equal share it."""
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
@@ -47,6 +68,7 @@ def numbered(df: DataFrame, by: list[Column], number: str, group: str | None = N
         *[k.alias("_group") for k in keys], "_range",
         (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_from")).alias("_shift"))
     if group:
+        starts = stored(starts, "starts")  # with a known size, so that a few starts don't make Spark move all rows
         match = range_no.eqNullSafe(F.col("_range")) & F.col(group).eqNullSafe(F.col("_group"))
     else:
         starts, match = F.broadcast(starts), range_no == F.col("_range")  # one row per partition
