@@ -9,9 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Texts a classifier learns from, at most, and their longest length; scoring has no such bounds.
+#: Texts a classifier learns from, at most; scoring has no such bound.
 SAMPLE = 4000
-SAMPLE_CHARS = 50_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -24,7 +23,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE)
     doc_id = F.col("doc_id")
     picked = (labels.where(~held_out(doc_id) & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = (docs.select("doc_id", "text").where(F.char_length("text") <= SAMPLE_CHARS).join(picked, "doc_id")
+    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(picked, "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("_label").alias("label")).orderBy("doc_id").toPandas())
     return rows["text"].tolist(), rows["label"].to_numpy(dtype=float)
 
