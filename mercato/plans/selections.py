@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.ids import lower_ids
-from mercato.plans.snapshot import CART_IDS, CART_MUTABLE, ORDER_IDS, ORDER_MUTABLE, current_sql, stored_sql
+from mercato.plans.snapshot import ORDER_IDS, ORDER_MUTABLE, current_sql, stored_sql
 
 
 def active_users(users: DataFrame) -> DataFrame:
@@ -134,39 +134,6 @@ WITH s AS ({stored_sql("sessions", "session_id", ("session_id", "user_id"))})
 SELECT session_id, user_id FROM s WHERE user_id IN (SELECT lower(user_id) FROM users WHERE is_active)
 """
 
-_CARTS = current_sql("cart_events", "cart_id", CART_MUTABLE)
-_ORDERS = current_sql("order_events", "order_id", ORDER_MUTABLE)
-
-CART_PRODUCT_CANDIDATES_SQL = f"""
-WITH c AS ({_CARTS})
-SELECT c.cart_id, c.user_id, c.session_id, p.product_id, p.price
-FROM c, products p WHERE c.status = 'active' AND p.is_active
-ORDER BY c.cart_id, p.product_id LIMIT 100 OFFSET 0
-"""
-
-ORDER_PRODUCT_CANDIDATES_SQL = f"""
-WITH o AS ({_ORDERS})
-SELECT o.order_id, p.product_id, p.price
-FROM o, products p WHERE o.status = 'completed' AND p.is_active
-ORDER BY o.order_id, p.product_id LIMIT 100 OFFSET 0
-"""
-
-WISHLIST_CANDIDATES_SQL = """
-SELECT u.user_id, p.product_id FROM users u, products p WHERE u.is_active AND p.is_active
-ORDER BY u.user_id, p.product_id LIMIT 100 OFFSET 0
-"""
-
-CHECKOUT_CANDIDATES_SQL = f"""
-WITH c AS ({current_sql("cart_events", "cart_id", CART_MUTABLE, CART_IDS)}),
-a AS (SELECT lower(address_id) AS address_id, lower(user_id) AS user_id, address_type FROM user_addresses
-      WHERE is_default)
-SELECT c.cart_id, c.user_id, b.address_id AS billing_address_id, s.address_id AS shipping_address_id
-FROM c
-LEFT JOIN a b ON b.user_id = c.user_id AND b.address_type = 'billing'
-LEFT JOIN a s ON s.user_id = c.user_id AND s.address_type = 'shipping'
-WHERE c.status = 'active' AND c.user_id IN (SELECT lower(user_id) FROM users)
-"""
-
 COMPLETED_ORDERS_SQL = f"""
 WITH o AS ({current_sql("order_events", "order_id", ORDER_MUTABLE, ORDER_IDS)})
 SELECT order_id, user_id FROM o
