@@ -50,10 +50,8 @@ def test_unique_and_reference_checks_then_quarantine(spark):
 
 def test_campaign_tag_and_activity_end(spark):
     t = dt.datetime(2024, 3, 5, 10, 0)
-    df = spark.createDataFrame([("paid_search", "spring", "cpc", t), ("social", "x", "social", t)],
-                               "channel string, slug string, medium string, ts timestamp_ntz")
-    tags = [r[0] for r in df.select(campaign_tag(F.col("channel"), F.col("slug"), F.col("ts"),
-                                                 medium=F.col("medium"))).collect()]
+    df = spark.createDataFrame([("paid_search", "spring", t), ("social", "x", t)], "channel string, slug string, ts timestamp_ntz")
+    tags = [r[0] for r in df.select(campaign_tag(F.col("channel"), F.col("slug"), F.col("ts"))).collect()]
     assert tags == ["paid_search_spring_202403", None]
     ends = df.select(activity_end(F.col("ts"), minutes=F.lit(90)), activity_end(F.col("ts"), days=F.lit(2))).first()
     assert tuple(ends) == (t + dt.timedelta(minutes=90), t + dt.timedelta(days=2))
