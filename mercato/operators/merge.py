@@ -4,7 +4,7 @@ Callers project the columns they need first: fields packed into the
 aggregated struct are not pruned by the optimizer, so the projection is what
 keeps the scan narrow.
 
-Both reductions are one hash aggregate per key using ``min_by`` / ``max_by``
+Both reductions are one aggregate per key using ``min_by`` / ``max_by``
 over the arrival order, so Spark combines each key map-side before the
 shuffle. A key holding a third of all messages still costs one small partial
 row per task instead of one giant group in a single task.
