@@ -563,6 +563,12 @@ def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, target, "customer_profiles")
 
 
+def sales_by_customer_group(spark: SparkSession, root: str) -> DataFrame:
+    return customers.sales_by_customer_group(
+        _first_orders(spark, root, "user_id"), snap.stored_order_items(_t(spark, root, "order_items"), True, ("order_id", *REVENUE)),
+        _ids(spark, root, "user_demographics"))
+
+
 def _first_carts(spark: SparkSession, root: str) -> DataFrame:
     """The session of each cart, as first sent."""
     return snap.stored(_t(spark, root, "cart_events"), TABLES["carts"], True, ("session_id",))

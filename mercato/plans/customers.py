@@ -62,6 +62,30 @@ def customer_retention(orders: DataFrame) -> DataFrame:
     return found.withColumn("cohort_size", size).withColumn("retention_rate", F.lit(100.0) * F.col("customers") / F.col("cohort_size"))
 
 
+GROUPS = ("age_range", "gender", "income_bracket")
+
+
+def sales_by_customer_group(orders: DataFrame, order_items: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Customers, orders and revenue for every combination of age range, gender and income, with all subtotals.
+
+    ``grouped_by`` names the attributes that a row is about; the others are null. A customer's attributes come from the
+    latest row about them. Each customer has one combination, so customers are summed per combination first, and the subtotals
+    are sums over those few rows.
+    """
+    values = line_revenue(order_items).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    bought = (orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id").join(values, "order_id", "left")
+              .groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue")))
+    latest = Window.partitionBy("user_id").orderBy(F.col("updated_at").desc_nulls_last(), "demographic_id")  # a few rows each
+    known = (demographics.where(F.col("user_id").isNotNull()).withColumn("_place", F.row_number().over(latest))
+             .where("_place = 1").select("user_id", *GROUPS))
+    combined = bought.join(known, "user_id", "left").groupBy(*GROUPS).agg(
+        F.count("*").alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    names = F.concat_ws(",", *[F.when(F.grouping(g) == 0, g) for g in GROUPS])
+    return combined.cube(*GROUPS).agg(
+        names.alias("grouped_by"), F.sum("customers").alias("customers"), F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(31,2)").alias("revenue")).select("grouped_by", *GROUPS, "customers", "orders", "revenue")
+
+
 _ORDERS = f"SELECT * REPLACE (lower(user_id) AS user_id) FROM ({stored_sql('order_events', 'order_id', ('order_id',))})"
 
 CUSTOMER_RETENTION_SQL = f"""
@@ -96,3 +120,15 @@ SELECT user_id, registration_date, (SELECT count(*) FROM s WHERE u = lower(user_
        (SELECT category FROM top WHERE u = lower(user_id)) AS top_category_id
 FROM users
 """
+
+SALES_BY_CUSTOMER_GROUP_SQL = f"""
+WITH d AS (SELECT lower(user_id) AS user_id, age_range, gender, income_bracket FROM user_demographics
+           QUALIFY row_number() OVER (PARTITION BY lower(user_id) ORDER BY updated_at DESC NULLS LAST, lower(demographic_id)) = 1),
+v AS (SELECT lower(order_id) AS order_id, sum(unit_price * quantity) AS r
+      FROM ({stored_sql("order_items", "order_item_id", ("order_item_id",))}) GROUP BY 1)
+SELECT concat_ws(',', CASE WHEN grouping(age_range) = 0 THEN 'age_range' END, CASE WHEN grouping(gender) = 0 THEN 'gender' END,
+                 CASE WHEN grouping(income_bracket) = 0 THEN 'income_bracket' END) AS grouped_by,
+       age_range, gender, income_bracket, count(DISTINCT o.user_id) AS customers, count(*) AS orders, CAST(sum(r) AS DECIMAL(31,2)) AS revenue
+FROM ({_ORDERS}) o LEFT JOIN d ON d.user_id = o.user_id LEFT JOIN v ON v.order_id = o.order_id
+WHERE o.user_id IS NOT NULL GROUP BY CUBE (age_range, gender, income_bracket)
+"""

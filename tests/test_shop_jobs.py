@@ -21,6 +21,7 @@ CASES = [
     (jobs.support_performance, support.SUPPORT_PERFORMANCE_SQL),
     (jobs.customer_profiles, customers.CUSTOMER_PROFILES_SQL),
     (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (jobs.sales_by_customer_group, customers.SALES_BY_CUSTOMER_GROUP_SQL),
     (jobs.build_sales_fact, sales.BUILD_SALES_FACT_SQL),
     (jobs.customer_reviews, kpis.CUSTOMER_REVIEWS_SQL),
     (jobs.campaign_performance, sales.CAMPAIGN_PERFORMANCE_SQL),
@@ -99,6 +100,17 @@ def test_every_cohort_starts_whole(spark):
     assert rows(found) == [(january, 0, 2, 2, 100.0), (january, 2, 1, 2, 50.0)]
 
 
+def test_subtotals_count_each_customer_once(spark):
+    orders = spark.createDataFrame([("o1", "u"), ("o2", "u"), ("o3", "v"), ("o4", None)], "order_id string, user_id string")
+    items = spark.createDataFrame([("o1", 2, Decimal("1.50")), ("o3", None, Decimal("9.00"))], "order_id string, quantity int, unit_price decimal(10,2)")
+    about = spark.createDataFrame([("d1", "u", "old", None), ("d2", "u", "18-24", T0), ("d0", "u", "18-24", T0)],
+                                  "demographic_id string, user_id string, age_range string, updated_at timestamp_ntz")
+    about = about.withColumns({"gender": F.lit(None).cast("string"), "income_bracket": F.lit("low")})
+    found = {(r.grouped_by, r.age_range): tuple(r)[4:] for r in customers.sales_by_customer_group(orders, items, about).collect()}
+    assert found["", None] == (2, 3, Decimal("3.00"))
+    assert found["age_range", "18-24"] == (1, 2, Decimal("3.00")) and found["age_range", None] == (1, 1, None)
+
+
 def test_months_written_again_replace_only_themselves(spark, scratch):
     def write(values):
         sinks.write_months(spark.createDataFrame(values, "n int, year int, month int"), f"{scratch}/fact")
