@@ -18,8 +18,8 @@ from mercato.functions.ids import lower_ids, trimmed
 from mercato.model import ARRIVAL, CATALOGUE, ORDERS, SESSIONS, TABLES
 from mercato.operators import events
 from mercato.operators.merge import current_rows, first_arrivals, insert_if_absent
-from mercato.plans import (audits, customers, history, kpis, loads, profiles, recommendations, reports, sales, selections,
-                           support)
+from mercato.plans import (audits, customers, erasure, history, kpis, loads, profiles, recommendations, reminders, reports, sales,
+                           selections, support, visits)
 from mercato.plans import snapshot as snap
 from mercato.session import checkpoint_root, work_folder
 from mercato.sources import sinks
@@ -591,3 +591,26 @@ def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(work_folder(spark, "sales"), "sales_fact")
     sinks.write_months(fact, path)
     return spark.read.schema(fact.schema).parquet(path)
+
+
+def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visits.concurrent_sessions(snap.stored_sessions(_t(spark, root, "sessions"), True, ("timestamp_start", "timestamp_end")))
+
+
+def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return visits.channel_attribution(
+        snap.stored_sessions(_t(spark, root, "sessions"), True, ("user_id", "timestamp_start", "utm_medium", "utm_campaign")),
+        _first_orders(spark, root, "user_id", "created_at"), snap.stored_order_items(_t(spark, root, "order_items"), True, ("order_id", *REVENUE)))
+
+
+def abandoned_cart_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return reminders.abandoned_cart_reminders(
+        _t(spark, root, "users"), snap.current_carts(_t(spark, root, "cart_events"), True, ("user_id", "status")),
+        reminders.remaining_items(_ids(spark, root, "cart_items")), _ids(spark, root, "products"),
+        _first_orders(spark, root, "user_id", "created_at"),
+        snap.stored_order_items(_t(spark, root, "order_items"), True, ("order_id", "product_id")))
+
+
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tables anew without the customers who closed their account, and report what went."""
+    return erasure.erase_customers(spark, root, work_folder(spark, "erasure"))

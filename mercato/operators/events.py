@@ -70,6 +70,19 @@ def _field_checks(node: Column, name: str, kind: str, first: bool) -> tuple[Colu
     return F.when(present & ~is_null & ~typed_bad, value), reasons
 
 
+def json_object(text: Column) -> Column:
+    """The JSON object that ``text`` is, as a VARIANT; NULL if it isn't exactly one.
+
+    Spark's parser stops after the first value and accepts anything behind it. Inside a list, only a further item or an
+    early end of the list can follow the object; the latter needs a second look, within an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    within = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & F.when(text.rlike(r"\}\s*\]"), within.isNotNull()).otherwise(True)
+    value = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def decode_events(raw: DataFrame, fields: Sequence[tuple[str, str]], value_col: str = "value") -> DataFrame:
     """Decode one topic's JSON messages.
 
@@ -79,10 +92,9 @@ def decode_events(raw: DataFrame, fields: Sequence[tuple[str, str]], value_col:
     """
     kept = [c for c in raw.columns if c not in {n for n, _ in fields}]
     # The message and its fields are columns of their own, so that each is parsed once, not once for every check.
-    parsed = raw.select(*kept, F.try_parse_json(value_col).alias("_json"))
-    parsed = parsed.withColumn("_object", F.coalesce(F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)))
-    parsed = parsed.select(*kept, "_object", *[F.when(F.col("_object"), F.try_variant_get("_json", f"$.{n}", "variant")).alias(f"_node_{n}")
-                                               for n, _ in fields])
+    parsed = raw.select(*kept, json_object(F.col(value_col)).alias("_json"))
+    parsed = parsed.select(*kept, F.col("_json").isNotNull().alias("_object"),
+                           *[F.try_variant_get("_json", f"$.{n}", "variant").alias(f"_node_{n}") for n, _ in fields])
     typed, reasons = {}, []
     for i, (name, kind) in enumerate(fields):
         typed[name], rs = _field_checks(F.col(f"_node_{name}"), name, kind, i == 0)

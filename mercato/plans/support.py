@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.operators.events import TIMESTAMP_PATTERN
+from mercato.operators.events import TIMESTAMP_PATTERN, json_object
 from mercato.operators.merge import first_arrivals
 
 _MICROSECONDS = 60_000_000
@@ -22,8 +22,7 @@ def first_versions(messages: DataFrame, topic: str, key: str, fields: dict[str,
             return F.when(text.rlike(TIMESTAMP_PATTERN), F.replace(text, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
         return F.lower(text) if kind == "id" else text
 
-    parsed = messages.where(F.col("topic") == topic).withColumn("_json", F.try_parse_json("value"))
-    parsed = parsed.where(F.schema_of_variant("_json").startswith("OBJECT"))
+    parsed = messages.where(F.col("topic") == topic).withColumn("_json", json_object(F.col("value"))).where("_json IS NOT NULL")
     rows = parsed.select(*[typed(n, k).alias(n) for n, k in {key: "id", **fields}.items()], "received_at", "topic_partition", "topic_offset")
     return first_arrivals(rows, key)
 

@@ -2,9 +2,11 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from mercato import jobs
 from mercato.model import ORDERS
-from mercato.operators.events import JSON_TOPICS, decode_events, decode_values
+from mercato.operators.events import JSON_TOPICS, decode_events, decode_values, json_object
 
 
 def decode(spark, values):
@@ -59,3 +61,10 @@ def test_decode_topic_messages_has_one_row_per_message(spark, data_root):
         ["topic", "topic_partition", "topic_offset"]).count()
     assert out.count() == n
     assert out.where("ok != (size(reasons) = 0)").count() == 0
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    values = {'{"a": [{"b": 1}]}': True, ' {} ': True, '{} {}': False, '{},{}': False, '{}]': False, '{}],[{}': False, '{}} ': False, '{} x': False,
+              '[]': False, '1': False, '': False, '{"a": 1': False, '{"a": "} ]"}': True, '{}, "k": 1': False}
+    df = spark.createDataFrame([(v,) for v in values], "v string").select("v", json_object(F.col("v")).isNotNull().alias("ok"))
+    assert {r.v: r.ok for r in df.collect()} == values
