@@ -29,7 +29,9 @@ from mercato.session import work_folder
 from mercato.sources.tables import read_table
 
 SCHEMA = ("record_type string, record_id string, target_uri string, refers_to string, "
-          "payload_digest string, payload_bytes long, payload binary")
+          "payload_digest string, payload_bytes long, stored_digest string, stored_bytes long, payload binary")
+#: Columns that need the stored payload itself; all others come from a record's headers.
+STORED = {"stored_digest", "stored_bytes", "payload"}
 #: The header that holds each column.
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
@@ -44,7 +46,17 @@ def payload_digest(payload: bytes) -> str:
 
 
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
+    """The store of a path and the path within it; ``s3a`` and ``s3n`` are Hadoop's names for ``s3``."""
+    scheme, colon, rest = path.partition(":/")
+    if not colon:
+        return fs.FileSystem.from_uri(f"file://{path}")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:/{rest}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the cluster's default store if it names none, as everywhere in Spark."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
 def _member(data: bytes) -> bytes:
@@ -208,12 +220,15 @@ class WarcReader(DataSourceReader):
         row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
         if any(row[column] not in values for column, values in self.wanted.items()):
             return None
-        if "payload_bytes" in self.columns or "payload" in self.columns:
+        if STORED & {*self.columns} or "payload_bytes" in self.columns:
+            end = head + int(fields.get("content-length", 0))
             body = member.upto(b"\r\n\r\n", head) if "http" in fields.get("content-type", "") else head
+            body = body if 0 <= body <= end else head  # no header of its own before the payload
             length = _fields(member.data[head:body]).get("content-length") if body > head else None
-            row["payload_bytes"] = int(length if length is not None else fields.get("content-length", 0))
-            if "payload" in self.columns and row["record_type"] != "revisit":
-                row["payload"] = member.whole()[body:head + int(fields["content-length"])]
+            row["payload_bytes"] = int(length) if length is not None else end - body
+            if STORED & {*self.columns} and row["record_type"] != "revisit":
+                payload = member.whole()[body:end]
+                row |= {"payload": payload, "stored_bytes": len(payload), "stored_digest": payload_digest(payload)}
         return tuple(row.get(c) for c in self.columns)
 
 
@@ -237,16 +252,20 @@ class WarcSource(DataSource):
 
 
 def read_archives(spark: SparkSession, folder: str, schema: str = SCHEMA) -> DataFrame:
-    """The records of a folder's archives; switches on filter pushdown to Python sources for the session."""
+    """The records of a folder's archives; switches on filter pushdown to Python sources for the session.
+
+    ``payload_digest`` and ``payload_bytes`` are what a record's headers state. ``stored_digest`` and ``stored_bytes`` are measured on
+    the payload itself, and null for revisits, which have none. A damaged payload is an error as soon as it is read.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").schema(schema).load(folder)
+    return spark.read.format("warc").schema(schema).load(_qualified(spark, folder))
 
 
 def write_archives(records: DataFrame, folder: str) -> None:
     records.sparkSession.dataSource.register(WarcSource)
     (records.select("record_id", "target_uri", "refers_to", "payload")
-     .write.format("warc").mode("append").save(folder))
+     .write.format("warc").mode("append").save(_qualified(records.sparkSession, folder)))
 
 
 def with_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> DataFrame:
@@ -269,7 +288,8 @@ def with_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every page to archives, copies as revisits, and lists the records as read back.
 
-    A page without html has an empty payload; an empty table gives an empty list.
+    Size and digest are measured on the payloads as stored; a revisit has only what its headers state. A page without html
+    has an empty payload; an empty table gives an empty list.
     """
     urn = "urn:page:"
     pages = read_table(spark, folder, "pages").select(
@@ -279,5 +299,6 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(with_revisits(pages, F.col("page_id")), archives)
     page = lambda c: F.substring_index(c, ":", -1).cast("long")
     records = read_archives(spark, archives, SCHEMA.rpartition(",")[0])
-    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                          page("refers_to").alias("refers_to"))
+    return records.select(
+        page("record_id").alias("page_id"), F.coalesce("stored_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("stored_digest", "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))

@@ -1,6 +1,7 @@
 """Corpus jobs over small tables. All texts, credentials and labels are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import re
 from collections import Counter, defaultdict
@@ -44,6 +45,31 @@ def test_archives_filter_by_header_and_keep_payloads(spark, tmp_path):
     assert [r.record_id for r in read.where("refers_to = 'a'").collect()] == ["b"]
 
 
+def test_foreign_archives_are_measured_on_their_payloads(spark, tmp_path):
+    def record(kind, block):
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:WRONG\r\nContent-Type: {kind}\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    blocks = [("application/http", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello"), ("text/plain", b"plain"), ("application/http", b"bare"), ("text/plain", b"")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(record(*b) for b in blocks))
+    found = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [bytes(r.payload) for r in found] == [b"hello", b"plain", b"bare", b""]
+    assert [(r.payload_bytes, r.stored_bytes, r.payload_digest) for r in found] == [(n, n, "WRONG") for n in (5, 5, 4, 0)]
+    assert [r.stored_digest for r in found] == [warc.payload_digest(bytes(r.payload)) for r in found]
+
+
+def test_a_damaged_payload_is_an_error(spark, tmp_path):
+    records = spark.createDataFrame([("a", None, None, np.random.default_rng(0).bytes(20_000))], "record_id string, target_uri string, refers_to string, payload binary")
+    warc.write_archives(records, str(tmp_path))
+    file, = tmp_path.glob("*.warc.gz")
+    data = bytearray(file.read_bytes())
+    data[-8] ^= 1  # the checksum of the content
+    file.write_bytes(data)
+    assert warc.read_archives(spark, str(tmp_path), "record_id string").count() == 1
+    with pytest.raises(Exception, match="incorrect data check"):
+        warc.read_archives(spark, str(tmp_path), "stored_digest string").collect()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write(spark.createDataFrame([], "page_id long, url string, html string"), tmp_path, "pages")
     assert warc.archive_pages(spark, str(tmp_path)).count() == 0
