@@ -410,23 +410,22 @@ def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def _lowered_catalogue(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Stored tables with ids lower-cased: static tables as they are, captures reduced."""
-    static = {t: lower_ids(_t(spark, root, t), TABLES[t].id_columns)
-              for t in ("product_categories", "products", "users", "user_demographics", "user_addresses")}
-    return {
-        **static,
-        "sessions": snap.stored_sessions(_t(spark, root, "sessions"), True),
-        "product_views": snap.stored_views(_t(spark, root, "product_views"), True),
-        "cart_events": snap.current_carts(_t(spark, root, "cart_events"), True),
-        "cart_items": snap.stored_cart_items(_t(spark, root, "cart_items"), True),
-        "order_events": snap.current_orders(_t(spark, root, "order_events"), True),
-        "order_items": snap.stored_order_items(_t(spark, root, "order_items"), True),
-    }
+def _references(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The keys and references of each audited table, lower-cased: static tables as they are, captures reduced."""
+    reduced = {"sessions": snap.stored_sessions, "product_views": snap.stored_views, "cart_events": snap.current_carts,
+               "cart_items": snap.stored_cart_items, "order_events": snap.current_orders, "order_items": snap.stored_order_items}
+    found = {}
+    for table in {t for child, _, parent, _ in audits.REFERENCES for t in (child, parent)}:
+        columns = [c for child, c, _, _ in audits.REFERENCES if child == table]
+        if table in reduced:
+            found[table] = reduced[table](_t(spark, root, table), True, columns)
+        else:
+            found[table] = _ids(spark, root, table).select(TABLES[table].key, *columns)
+    return found
 
 
 def audit_references(spark: SparkSession, root: str) -> DataFrame:
-    return audits.audit_references(audits.references_from(_lowered_catalogue(spark, root)))
+    return audits.audit_references(audits.references_from(_references(spark, root)))
 
 
 # ---------------------------------------------------------------- reports

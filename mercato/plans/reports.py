@@ -1,7 +1,7 @@
 """Scheduled KPI bundles written as Parquet directories.
 
-A bundle reads each input table once (persisted for the run, released after),
-reduces the captures to stored and current tables, applies the optional
+A bundle reduces each capture once to the stored or current table (held for the
+run if several KPIs need it, released after), applies the optional
 ``[start, end)`` window to each fact table's time column, computes its KPIs
 and replaces ``<root>/<cadence>_kpis/<report>`` for each. It returns the
 written reports with their row counts, counted on the written files.
@@ -9,7 +9,7 @@ written reports with their row counts, counted on the written files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,29 +30,56 @@ CADENCE_INPUTS = {
 }
 
 
+# The columns that the KPIs read of each capture, besides its key.
+FACT_COLUMNS = {
+    "order_items": ("order_id", "product_id", "quantity", "unit_price", "created_at"),
+    "order_events": ("user_id", "status", "payment_method", "created_at"),
+    "cart_items": ("cart_id", "product_id", "added_timestamp"),
+    "cart_events": ("status",),
+    "product_views": ("product_id", "view_timestamp"),
+}
+
+
 class _Facts:
-    """Stored and current tables of one snapshot, windowed on their time columns."""
+    """Stored and current tables of one snapshot, windowed on their time columns.
+
+    A capture is reduced once, to the columns that KPIs read; the result is kept on the executors if more than one KPI asks for it.
+    """
 
     def __init__(self, tables: Mapping[str, DataFrame], start=None, end=None):
         self.t, self.start, self.end = tables, start, end
-
-    def _w(self, df: DataFrame, capture: str) -> DataFrame:
-        return snap.in_window(df, WINDOW_COLUMNS[capture], self.start, self.end)
+        self.reduced: dict[tuple[str, bool], DataFrame] = {}
+        self.kept: list[DataFrame] = []
+
+    def _fact(self, capture: str, reduce: Callable[..., DataFrame], lower: bool) -> DataFrame:
+        df = self.reduced.get((capture, lower))
+        if df is None:
+            df = reduce(self.t[capture], lower, FACT_COLUMNS[capture])
+            if capture in WINDOW_COLUMNS:
+                df = snap.in_window(df, WINDOW_COLUMNS[capture], self.start, self.end)
+            self.reduced[capture, lower] = df
+        elif all(df is not k for k in self.kept):
+            self.kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))  # the first KPI uses it too, as none has run yet
+        return df
+
+    def release(self) -> None:
+        for df in self.kept:
+            df.unpersist()
 
     def order_items(self, lower: bool) -> DataFrame:
-        return self._w(snap.stored_order_items(self.t["order_items"], lower), "order_items")
+        return self._fact("order_items", snap.stored_order_items, lower)
 
     def orders(self, lower: bool) -> DataFrame:
-        return self._w(snap.current_orders(self.t["order_events"], lower), "order_events")
+        return self._fact("order_events", snap.current_orders, lower)
 
     def cart_items(self) -> DataFrame:
-        return self._w(snap.stored_cart_items(self.t["cart_items"], True), "cart_items")
+        return self._fact("cart_items", snap.stored_cart_items, True)
 
     def carts(self) -> DataFrame:
-        return snap.current_carts(self.t["cart_events"], True)
+        return self._fact("cart_events", snap.current_carts, True)
 
     def views(self) -> DataFrame:
-        return self._w(snap.stored_views(self.t["product_views"], True), "product_views")
+        return self._fact("product_views", snap.stored_views, True)
 
     def products(self) -> DataFrame:
         return self.t["products"]
@@ -91,10 +118,8 @@ def monthly_kpis(f: _Facts) -> dict[str, DataFrame]:
 def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], cadence: str, root: str,
                 start=None, end=None, cutoff="2024-04-01 00:00:00", ratings: DataFrame | None = None) -> DataFrame:
     """Write one cadence's bundle under ``<root>/<cadence>_kpis`` and list what was written."""
-    held = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in tables.items()
-            if n in CADENCE_INPUTS[cadence]}
+    facts = _Facts(tables, start, end)
     try:
-        facts = _Facts(held, start, end)
         if cadence == "daily":
             frames = daily_kpis(facts, cutoff)
         elif cadence == "weekly":
@@ -107,8 +132,7 @@ def run_reports(spark: SparkSession, tables: Mapping[str, DataFrame], cadence: s
         for name, df in frames.items():
             write_report(df, folder, name)
     finally:
-        for df in held.values():
-            df.unpersist()
+        facts.release()
     counts = [spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("report"), "row_count") for name in frames]
     out = counts[0]
