@@ -340,3 +340,20 @@ def test_sign_ups_join_the_loaded_users(shop):
     shop.send("users", [sign_up(3, first_name="Late")], part=3)
     shop.run("users")
     assert state(shop, "users")[0] == before[0]
+
+
+def test_only_rejected_messages_carry_their_payload_between_steps(shop, spark):
+    shop.send("sessions", [session(1), session(2, minute=2), session(3, minute=3, ip_address="bad"), session(4, minute=4)])
+    rule, payloads = si.RULES["sessions"], []
+    batch = spark.read.schema(si.capture_schema(rule)).parquet(f"{shop.root}/sessions.parquet")
+    with si.scratch_tables(shop.ctx, "sessions") as write:
+        def checkpoint(df):
+            out = write(df)
+            if "_payload" in out.columns:
+                payloads.append(out.count())
+            return out
+
+        si._ingest(shop.ctx, rule, batch.unionByName(batch), 0, False, False, checkpoint)
+    assert payloads == [1]
+    assert shop.outcomes("sessions") == ["insert", "insert", "rejected", "insert"]
+    assert json.loads(si.quarantined(shop.ctx, "sessions").first().payload)["ip_address"] == "bad"
