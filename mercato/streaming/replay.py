@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import duration_seconds
 from mercato.model import ARRIVAL, MESSAGE_ID
 from mercato.operators.events import json_value
+from mercato.operators.merge import without_copies
 from mercato.sources.tables import read_table
 from mercato.sources.topics import JsonTopics, KafkaTopics, publish
-from mercato.streaming.ingest import RULES, IngestContext, stored_table
+from mercato.streaming.ingest import RULES, IngestContext, scratch_tables, stored_table
 
 # Topics whose captures hold typed columns.
 TYPED_TOPICS = tuple(t for t, rule in RULES.items() if not rule.json)
@@ -24,9 +25,10 @@ def _separator(table: str) -> str:
 def publish_capture(ctx: IngestContext, table: str, target: JsonTopics | KafkaTopics) -> None:
     """Send every distinct message of a typed capture to its topic, keyed by the table's key."""
     rule = RULES[table]
-    capture = read_table(ctx.spark, ctx.tables, rule.capture).dropDuplicates(list(MESSAGE_ID))
-    value = json_value([c for c in capture.columns if c not in ARRIVAL], _separator(table))
-    publish(capture.select(*ARRIVAL, F.col(rule.spec.key).alias("key"), value.alias("value")), target, rule.topic)
+    with scratch_tables(ctx, table) as checkpoint:
+        capture = without_copies(read_table(ctx.spark, ctx.tables, rule.capture), MESSAGE_ID, checkpoint)
+        value = json_value([c for c in capture.columns if c not in ARRIVAL], _separator(table))
+        publish(capture.select(*ARRIVAL, F.col(rule.spec.key).alias("key"), value.alias("value")), target, rule.topic)
 
 
 def stored_messages(ctx: IngestContext, table: str) -> DataFrame:
