@@ -12,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from mercato.functions.ids import id_text, packed_id
 from mercato.model import TABLES
+from mercato.operators.resolve import resolve_keys
 from mercato.streaming import ingest as si
 from tests.captures import uid, write_rows
 
@@ -342,6 +344,19 @@ def test_sign_ups_join_the_loaded_users(shop):
     assert state(shop, "users")[0] == before[0]
 
 
+def test_plain_inserts_are_not_looked_up(shop, spark):
+    rows = spark.createDataFrame([(1, "a", "x", 1, True), (2, "b", "y", 2, True), (3, "b", "z", 3, True), (4, "c", "x", 4, True)],
+                                 "_row long, _k string, _u string, _seq long, _refs_ok boolean")
+    with si.scratch_tables(shop.ctx, "sessions") as write:
+        decided = resolve_keys(rows, None, None, updatable=False, unique_label="u", checkpoint=write)
+        assert sorted(map(tuple, decided.collect())) == [(3, "ignored", None), (4, "rejected", "unique:u")]
+
+
+def test_ids_in_sixteen_bytes_come_back_as_text(spark):
+    made = spark.createDataFrame([(U1,), (None,), ("no id",)], "id string").select(packed_id("id").alias("p"))
+    assert [r[0] for r in made.select(id_text("p")).collect()] == [U1, None, None]
+
+
 def test_only_rejected_messages_carry_their_payload_between_steps(shop, spark):
     shop.send("sessions", [session(1), session(2, minute=2), session(3, minute=3, ip_address="bad"), session(4, minute=4)])
     rule, payloads = si.RULES["sessions"], []
