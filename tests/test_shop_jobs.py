@@ -59,6 +59,16 @@ def test_recommendations_of_a_long_session_do_not_depend_on_its_pieces(spark):
     assert (best["p2", 1].recommended_id, best["p2", 1].score) == ("p0", 1 / 3)  # p1 is not active
 
 
+def test_recommendations_count_each_two_products_once(spark):
+    ids = [f"{i}{'0' * 7}-0000-4000-8000-{'0' * 12}" for i in range(3)] + ["1 odd id"]
+    views = spark.createDataFrame([(s, p) for s in ("a", "b") for p in ids], "session_id string, product_id string")
+    products = spark.createDataFrame([(p, p != ids[0]) for p in ids], "product_id string, is_active boolean")
+    marked = recommendations._marked(views, products.where("is_active"))
+    assert recommendations._pairs_once(marked, ["product_id", "_active"], 200).count() == 6
+    found = rows(recommendations.product_recommendations(views, products).where(F.col("product_id") == ids[0]))
+    assert [r[1:] for r in found] == [(1, ids[3], 2, 1.0), (2, ids[1], 2, 1.0), (3, ids[2], 2, 1.0)]  # ties go by the text
+
+
 def test_a_history_built_in_steps_equals_one_built_at_once(spark):
     sent = [("A", " Pending"), ("A", "pending\t"), ("a", "completed"), ("B", None), ("B", None), ("a", "pending"), ("b", "refunded"), (None, "x")]
     messages = [(o, s, later(minutes=i // 2), 0, i) for i, (o, s) in enumerate(sent)]
