@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow as pa
@@ -357,6 +358,33 @@ def test_ids_in_sixteen_bytes_come_back_as_text(spark):
     assert [r[0] for r in made.select(id_text("p")).collect()] == [U1, None, None]
 
 
+@pytest.mark.parametrize("gather_below", [0, 100])
+def test_batches_store_keys_once_and_unique_values_in_sixteen_bytes(shop, spark, gather_below):
+    shop.ctx = replace(shop.ctx, gather_below=gather_below)
+    upper = uid(2, "f").upper()
+    keys = [uid(1), upper, uid(1), "no-id", uid(3)]
+    shop.send("sessions", [session(n, minute=n) | {"session_id": k} for n, k in enumerate(keys[:4])] + [session(3, minute=0)])
+    shop.run("sessions")
+    told = si.outcomes(shop.ctx, "sessions").orderBy("topic_offset").collect()
+    assert [(r.record_key, r.outcome) for r in told] == list(zip(keys, ["insert", "insert", "ignored", "rejected", "rejected"]))
+    held = spark.read.parquet(shop.ctx.folder("sessions", "journal")).orderBy("topic_offset").collect()
+    assert [r.record_key for r in held] == [None, *keys[1:]]
+    values = spark.read.parquet(shop.ctx.folder("sessions", "unique")).collect()
+    assert [len(r[0]) for r in values] == [16, 16]
+
+
+def test_unique_values_stored_as_texts_still_count(shop, spark):
+    shop.send("sessions", [session(1)])
+    shop.run("sessions")
+    row = spark.createDataFrame([(U2, at(7))], "user_id string, timestamp_start timestamp_ntz")
+    value = si._unique_value(TABLES["sessions"])
+    texts = row.select(value.alias("_u"), si.part_of(value).alias("part"))
+    texts.write.partitionBy("part").parquet(f"{shop.ctx.folder('sessions', 'unique')}/batch_id=-1")
+    shop.send("sessions", [session(2, user=U2, minute=7), session(3, minute=0), session(4, user=U2, minute=8)], part=1)
+    shop.run("sessions")
+    assert shop.outcomes("sessions") == ["insert", "rejected", "rejected", "insert"]
+
+
 def test_only_rejected_messages_carry_their_payload_between_steps(shop, spark):
     shop.send("sessions", [session(1), session(2, minute=2), session(3, minute=3, ip_address="bad"), session(4, minute=4)])
     rule, payloads = si.RULES["sessions"], []
